@@ -36,12 +36,13 @@ def is_json_object(line: Column) -> Column:
 
 
 def parse_record(line: Column, all_text: bool = False) -> Column:
-    """Parse one raw record into its nested struct.
+    """Parse one raw record into its nested struct; a line that is not a complete JSON
+    object (truncated, an array, a scalar) gives a null struct.
 
-    A line that is not a JSON object (truncated, an array, a scalar) gives a struct of
-    nulls, so no separate validity test is needed on the flatten path.
+    The reader alone is not enough: on a truncated line it keeps the fields it read
+    before the break, so completeness is checked separately.
     """
-    return F.from_json(line, raw_vehicle_schema(all_text), JSON_OPTIONS)
+    return F.when(is_json_object(line), F.from_json(line, raw_vehicle_schema(all_text), JSON_OPTIONS))
 
 
 def _leaf(record: Column, path: str) -> Column:

@@ -49,3 +49,13 @@ def accepted_batches(staging: DataFrame, batch_col: str, key: str = "id") -> Dat
         (F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), 1).otherwise(0)) == 0).alias("accepted"),
         F.sum("_n").alias("rows"),
     )
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join where null keys match each other (null groups are real groups in reports)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

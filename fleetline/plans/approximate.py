@@ -16,7 +16,6 @@ from fleetline.plans.reports import active_on
 from fleetline.schemas import KEY
 from fleetline.sources.tables import read_table
 
-ONE = F.lit(1)
 
 
 def approx_distinct_by_region_make(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -38,7 +37,7 @@ def approx_age_quantiles(spark: SparkSession, folder: str, date: str = "2025-12-
     year = valid_production_year(F.col("rok_produkcji"), 1900, reference_year)
     aged = reg.select("rodzaj_pojazdu", (F.lit(reference_year) - year).alias("age")).where(F.col("age").isNotNull())
     q = F.percentile_approx("age", [0.5, 0.9, 0.99], accuracy)
-    out = aged.groupBy("rodzaj_pojazdu").agg(F.count(ONE).alias("vehicles"), q.alias("_q"))
+    out = aged.groupBy("rodzaj_pojazdu").agg(F.count("*").alias("vehicles"), q.alias("_q"))
     return out.select("rodzaj_pojazdu", "vehicles", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["q50", "q90", "q99"])])
 
 
@@ -51,7 +50,7 @@ def heavy_hitter_models(spark: SparkSession, folder: str, support: float = 0.01)
     """
     reg = read_table(spark, folder, "vehicle_register").where(F.col("model").isNotNull())
     reg = reg.withColumn("make", make_name(F.col("marka"))).where(F.col("make").isNotNull() & (F.col("make") != ""))
-    counts = reg.groupBy("make", "model").agg(F.count(ONE).alias("approx_count"))
+    counts = reg.groupBy("make", "model").agg(F.count("*").alias("approx_count"))
     total = counts.agg(F.sum("approx_count")).collect()[0][0] or 0
     return counts.where(F.col("approx_count") >= F.lit(total * support)).select("make", "model", "approx_count")
 
@@ -71,7 +70,7 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float, se
     of its stratum, is ranked.
     """
     keyed = df.withColumn("_r", F.xxhash64(F.col(key), F.lit(seed))).withColumn("_b", F.shiftright("_r", _BUCKET_SHIFT))
-    hist = keyed.groupBy(stratum, "_b").agg(F.count(ONE).alias("_c"))
+    hist = keyed.groupBy(stratum, "_b").agg(F.count("*").alias("_c"))
     per = Window.partitionBy(stratum)
     upto = per.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.select(

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetline.functions.text import make_name, valid_production_year
+from fleetline.operators.merge import join_null_safe
 from fleetline.sources.tables import read_table
 
-ONE = F.lit(1)
 ELECTRIC = "ENERGIA ELEKTRYCZNA"
 LPG = "GAZ PŁYNNY (PROPAN-BUTAN)"
 PASSENGER_CAR = "SAMOCHÓD OSOBOWY"
@@ -44,7 +44,7 @@ def deregistrations_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     reg = _register(spark, folder).where(F.col("data_wyrejestrowania_pojazdu").isNotNull())
     span = _days(F.col("data_wyrejestrowania_pojazdu"), F.col("data_pierwszej_rejestracji_w_kraju")) / 365.25
     return reg.groupBy(F.year("data_wyrejestrowania_pojazdu").alias("dereg_year"), "przyczyna_wyrejestrowania_pojazdu").agg(
-        F.count(ONE).alias("vehicles"), F.avg(span).alias("avg_years_registered")
+        F.count("*").alias("vehicles"), F.avg(span).alias("avg_years_registered")
     )
 
 
@@ -52,12 +52,12 @@ def owner_region_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Per registration region: how often the owner lives in another region, and where most."""
     reg = _register(spark, folder).where(F.col("wojewodztwo_kod").isNotNull() & F.col("wlasciciel_wojewodztwo_kod").isNotNull())
     totals = reg.groupBy("wojewodztwo_kod").agg(
-        F.count(ONE).alias("vehicles"), _count_if(F.col("wojewodztwo_kod") != F.col("wlasciciel_wojewodztwo_kod")).alias("other_owner")
+        F.count("*").alias("vehicles"), _count_if(F.col("wojewodztwo_kod") != F.col("wlasciciel_wojewodztwo_kod")).alias("other_owner")
     )
     pairs = (
         reg.where(F.col("wojewodztwo_kod") != F.col("wlasciciel_wojewodztwo_kod"))
         .groupBy("wojewodztwo_kod", "wlasciciel_wojewodztwo_kod")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     top = pairs.groupBy("wojewodztwo_kod").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("wlasciciel_wojewodztwo_kod").alias("code"))).getField("code").alias("top_owner_code")
@@ -73,7 +73,7 @@ def co2_by_fuel_region(spark: SparkSession, folder: str) -> DataFrame:
     reg = _register(spark, folder).where(F.col("poziom_emisji_co2") > 0)
     co2 = F.col("poziom_emisji_co2")
     return reg.groupBy("wojewodztwo_kod", "rodzaj_paliwa").agg(
-        F.count(ONE).alias("vehicles"), F.avg(co2).alias("avg_co2"), F.min(co2).alias("min_co2"), F.max(co2).alias("max_co2")
+        F.count("*").alias("vehicles"), F.avg(co2).alias("avg_co2"), F.min(co2).alias("min_co2"), F.max(co2).alias("max_co2")
     )
 
 
@@ -83,9 +83,9 @@ def import_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
     imported = F.col("pochodzenie_pojazdu").contains("IMPORT")
     abroad = _days(F.col("data_pierwszej_rejestracji_w_kraju"), F.col("data_rejestracji_za_granica"))
     return reg.groupBy("wojewodztwo_kod").agg(
-        F.count(ONE).alias("vehicles"),
+        F.count("*").alias("vehicles"),
         _count_if(imported).alias("imported"),
-        (_count_if(imported) / F.count(ONE)).alias("share"),
+        (_count_if(imported) / F.count("*")).alias("share"),
         F.avg(F.when(imported & (abroad >= 0), abroad / 365.25)).alias("avg_years_abroad"),
     )
 
@@ -96,7 +96,7 @@ def alternative_fuel_adoption(spark: SparkSession, folder: str) -> DataFrame:
     fuel, alt = F.col("rodzaj_paliwa"), F.col("paliwo_alt_1")
     electric = F.coalesce(fuel == ELECTRIC, F.lit(False))
     yearly = reg.groupBy(F.year("data_pierwszej_rejestracji_w_kraju").alias("reg_year")).agg(
-        F.count(ONE).alias("vehicles"),
+        F.count("*").alias("vehicles"),
         _count_if(electric).alias("electric"),
         _count_if((alt == ELECTRIC) & ~electric).alias("hybrid"),
         _count_if(alt == LPG).alias("lpg"),
@@ -111,7 +111,7 @@ def power_mass_by_category(spark: SparkSession, folder: str) -> DataFrame:
     reg = _register(spark, folder)
     power, mass = F.col("moc_netto_silnika"), F.col("masa_wlasna")
     return reg.groupBy("kategoria_pojazdu").agg(
-        F.count(ONE).alias("vehicles"),
+        F.count("*").alias("vehicles"),
         F.avg(power).alias("avg_power_kw"),
         F.avg(F.when(mass > 0, mass)).alias("avg_mass_kg"),
         F.avg(F.when(mass > 0, power / (mass / 1000.0))).alias("avg_kw_per_tonne"),
@@ -126,7 +126,7 @@ def county_top_make(spark: SparkSession, folder: str) -> DataFrame:
     """
     reg = _register(spark, folder).where(F.col("rejestracja_powiat").isNotNull()).withColumn("make", make_name(F.col("marka")))
     reg = reg.where(F.col("make").isNotNull() & (F.col("make") != ""))
-    per_make = reg.groupBy("wojewodztwo_kod", "rejestracja_powiat", "make").agg(F.count(ONE).alias("n"))
+    per_make = reg.groupBy("wojewodztwo_kod", "rejestracja_powiat", "make").agg(F.count("*").alias("n"))
     best = per_make.groupBy("wojewodztwo_kod", "rejestracja_powiat").agg(
         F.sum("n").cast("long").alias("vehicles"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("make").alias("make"))).alias("_b"),
@@ -146,7 +146,7 @@ def trailer_capacity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     kind = F.col("rodzaj_pojazdu")
     reg = _register(spark, folder).where(kind.startswith(TRAILER_KINDS[0]) | kind.startswith(TRAILER_KINDS[1]))
     return reg.groupBy("wojewodztwo_kod").agg(
-        F.count(ONE).alias("trailers"),
+        F.count("*").alias("trailers"),
         _count_if(F.col("data_wyrejestrowania_pojazdu").isNull()).alias("registered"),
         F.coalesce(F.sum(F.col("dopuszczalna_ladownosc").cast("long")), F.lit(0)).cast("long").alias("total_payload_kg"),
         F.avg("liczba_osi").alias("avg_axles"),
@@ -178,20 +178,19 @@ def fleet_snapshot_by_year_end(spark: SparkSession, folder: str, first_year: int
         ).alias("e"),
     ).where(F.col("e.year").isNotNull())
     deltas = events.groupBy("rodzaj_pojazdu", F.col("e.year").alias("year")).agg(F.sum("e.delta").alias("delta"))
-    registered = reg.where(first.isNotNull()).groupBy("rodzaj_pojazdu", F.year(first).alias("year")).agg(F.count(ONE).alias("registered_in_year"))
-    deregistered = reg.where(dereg.isNotNull()).groupBy("rodzaj_pojazdu", F.year(dereg).alias("year")).agg(F.count(ONE).alias("deregistered_in_year"))
+    registered = reg.where(first.isNotNull()).groupBy("rodzaj_pojazdu", F.year(first).alias("year")).agg(F.count("*").alias("registered_in_year"))
+    deregistered = reg.where(dereg.isNotNull()).groupBy("rodzaj_pojazdu", F.year(dereg).alias("year")).agg(F.count("*").alias("deregistered_in_year"))
     kinds = reg.select("rodzaj_pojazdu").distinct()
     years = kinds.select("rodzaj_pojazdu", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
     # carry the deltas of years before the first reported year into it
     early = deltas.where(F.col("year") < first_year).groupBy("rodzaj_pojazdu").agg(F.sum("delta").alias("base"))
-    grid = years.join(deltas, ["rodzaj_pojazdu", "year"], "left").join(early, "rodzaj_pojazdu", "left")
+    grid = join_null_safe(join_null_safe(years, deltas, ["rodzaj_pojazdu", "year"], "left"), early, ["rodzaj_pojazdu"], "left")
     running = Window.partitionBy("rodzaj_pojazdu").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     active = grid.select(
         "rodzaj_pojazdu", "year", (F.coalesce("base", F.lit(0)) + F.sum(F.coalesce("delta", F.lit(0))).over(running)).cast("long").alias("active")
     )
     out = (
-        active.join(registered, ["rodzaj_pojazdu", "year"], "left")
-        .join(deregistered, ["rodzaj_pojazdu", "year"], "left")
+        join_null_safe(join_null_safe(active, registered, ["rodzaj_pojazdu", "year"], "left"), deregistered, ["rodzaj_pojazdu", "year"], "left")
         .select(
             F.col("year").cast("int").alias("year"),
             "rodzaj_pojazdu",
@@ -215,7 +214,7 @@ def engine_size_bands(spark: SparkSession, folder: str) -> DataFrame:
         .when(v <= 2500, "1801-2500")
         .otherwise("2501+")
     )
-    return reg.groupBy(band.alias("band"), "rodzaj_paliwa").agg(F.count(ONE).alias("vehicles"), F.avg("moc_netto_silnika").alias("avg_power_kw"))
+    return reg.groupBy(band.alias("band"), "rodzaj_paliwa").agg(F.count("*").alias("vehicles"), F.avg("moc_netto_silnika").alias("avg_power_kw"))
 
 
 def data_entry_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,19 +222,19 @@ def data_entry_lag(spark: SparkSession, folder: str) -> DataFrame:
     reg = _register(spark, folder).where(F.col("data_wprowadzenia_danych").isNotNull() & F.col("data_ostatniej_rejestracji_w_kraju").isNotNull())
     lag = _days(F.col("data_wprowadzenia_danych"), F.col("data_ostatniej_rejestracji_w_kraju"))
     return reg.groupBy("wojewodztwo_kod").agg(
-        F.count(ONE).alias("vehicles"), F.avg(lag).alias("avg_lag_days"), F.max(lag).cast("int").alias("max_lag_days"), _count_if(lag < 0).alias("negative_lag")
+        F.count("*").alias("vehicles"), F.avg(lag).alias("avg_lag_days"), F.max(lag).cast("int").alias("max_lag_days"), _count_if(lag < 0).alias("negative_lag")
     )
 
 
 def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Makes spelled more than one raw way, with their spellings and counts."""
     reg = _register(spark, folder).withColumn("make", make_name(F.col("marka"))).where(F.col("make").isNotNull() & (F.col("make") != ""))
-    spellings = reg.groupBy("make", "marka").agg(F.count(ONE).alias("n"))
+    spellings = reg.groupBy("make", "marka").agg(F.count("*").alias("n"))
     out = spellings.groupBy("make").agg(
         F.array_sort(F.collect_list("marka")).alias("spellings"),
         F.sum("n").cast("long").alias("vehicles"),
         (F.sum(F.when(F.col("marka") == F.col("make"), F.col("n")).otherwise(0)) / F.sum("n")).alias("canonical_share"),
-        F.count(ONE).alias("_k"),
+        F.count("*").alias("_k"),
     )
     return out.where(F.col("_k") >= 2).drop("_k")
 
@@ -245,7 +244,7 @@ def registrations_by_region_county_month(spark: SparkSession, folder: str) -> Da
     reg = _register(spark, folder).where(F.col("data_pierwszej_rejestracji_w_kraju").isNotNull())
     reg = reg.withColumn("month", F.trunc("data_pierwszej_rejestracji_w_kraju", "month"))
     rolled = reg.rollup("wojewodztwo_kod", "rejestracja_powiat", "month").agg(
-        F.count(ONE).alias("vehicles"), F.grouping_id().alias("_g")
+        F.count("*").alias("vehicles"), F.grouping_id().alias("_g")
     )
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 2).otherwise(3)
     return rolled.select(level.cast("int").alias("level"), "wojewodztwo_kod", "rejestracja_powiat", "month", "vehicles")
@@ -255,7 +254,7 @@ def make_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Market share of each car make among passenger cars first registered each year."""
     reg = _register(spark, folder).where((F.col("rodzaj_pojazdu") == PASSENGER_CAR) & F.col("data_pierwszej_rejestracji_w_kraju").isNotNull())
     reg = reg.withColumn("make", make_name(F.col("marka"))).where(F.col("make").isNotNull() & (F.col("make") != ""))
-    counts = reg.groupBy(F.year("data_pierwszej_rejestracji_w_kraju").alias("reg_year"), "make").agg(F.count(ONE).alias("vehicles"))
+    counts = reg.groupBy(F.year("data_pierwszej_rejestracji_w_kraju").alias("reg_year"), "make").agg(F.count("*").alias("vehicles"))
     totals = counts.groupBy("reg_year").agg(F.sum("vehicles").alias("_t"))
     return counts.join(totals, "reg_year").select("reg_year", "make", "vehicles", (F.col("vehicles") / F.col("_t")).alias("share"))
 
@@ -264,7 +263,7 @@ def top_models_per_make(spark: SparkSession, folder: str, k: int = 3) -> DataFra
     """The ``k`` most registered models of each make, ties kept (a top-k report)."""
     reg = _register(spark, folder).where(F.col("model").isNotNull()).withColumn("make", make_name(F.col("marka")))
     reg = reg.where(F.col("make").isNotNull() & (F.col("make") != ""))
-    counts = reg.groupBy("make", "model").agg(F.count(ONE).alias("vehicles"))
+    counts = reg.groupBy("make", "model").agg(F.count("*").alias("vehicles"))
     ranked = counts.withColumn("rank", F.rank().over(Window.partitionBy("make").orderBy(F.desc("vehicles"))).cast("int"))
     return ranked.where(F.col("rank") <= k).select("make", "model", "vehicles", "rank")
 
@@ -272,7 +271,7 @@ def top_models_per_make(spark: SparkSession, folder: str, k: int = 3) -> DataFra
 def fuel_mix_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Fuel mix of first registrations per year with the change against the year before."""
     reg = _register(spark, folder).where(F.col("data_pierwszej_rejestracji_w_kraju").isNotNull())
-    counts = reg.groupBy(F.year("data_pierwszej_rejestracji_w_kraju").alias("reg_year"), "rodzaj_paliwa").agg(F.count(ONE).alias("vehicles"))
+    counts = reg.groupBy(F.year("data_pierwszej_rejestracji_w_kraju").alias("reg_year"), "rodzaj_paliwa").agg(F.count("*").alias("vehicles"))
     totals = counts.groupBy("reg_year").agg(F.sum("vehicles").alias("_t"))
     prev = counts.select((F.col("reg_year") + 1).alias("_py"), F.col("rodzaj_paliwa").alias("_pf"), F.col("vehicles").alias("prev_vehicles"))
     cur = counts.join(totals, "reg_year")
@@ -307,7 +306,7 @@ def fleet_age_profile(spark: SparkSession, folder: str, date: str = "2025-12-31"
     reg = _register(spark, folder).where(active_on(date))
     year = valid_production_year(F.col("rok_produkcji"), 1900, reference_year)
     aged = reg.select("rodzaj_pojazdu", (F.lit(reference_year) - year).alias("age"))
-    hist = aged.groupBy("rodzaj_pojazdu", "age").agg(F.count(ONE).alias("n"))
+    hist = aged.groupBy("rodzaj_pojazdu", "age").agg(F.count("*").alias("n"))
     w = Window.partitionBy("rodzaj_pojazdu").orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = hist.where(F.col("age").isNotNull())
     cum = known.select("rodzaj_pojazdu", "age", "n", F.sum("n").over(w).alias("cum"), F.sum("n").over(Window.partitionBy("rodzaj_pojazdu")).alias("tot"))

@@ -26,7 +26,6 @@ from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS
 from fleetline.sinks.tables import RegisterStore, write_register
 from fleetline.sources.tables import read_register, read_table, table_path
 
-ONE = F.lit(1)
 
 
 def line_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -256,7 +255,7 @@ def streaming_quality_counts(spark: SparkSession, folder: str, max_files: int |
     valid = is_json_object(F.col("line"))
     parsed = flatten_lines(stream, keep=["landed_at", "batch_id", "line"]).withColumn("_valid", valid)
     hourly = parsed.groupBy(F.window(F.col("landed_at"), "1 hour").alias("w")).agg(
-        F.count(ONE).alias("lines"),
+        F.count("*").alias("lines"),
         F.sum(F.when(~F.col("_valid"), 1).otherwise(0)).cast("long").alias("invalid_json"),
         F.sum(F.when(F.col("_valid") & F.col(KEY).isNull(), 1).otherwise(0)).cast("long").alias("null_id"),
         F.size(F.collect_set("batch_id")).cast("long").alias("files"),
