@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetline.functions.records import JSON_OPTIONS, flat_column, is_json_object, parse_record
-from fleetline.schemas import ATTRIBUTE_KEYS, VEHICLE_FIELDS
+from fleetline.functions.records import JSON_OPTIONS, flat_column, is_json_object
+from fleetline.schemas import ATTRIBUTE_KEYS, VEHICLE_FIELDS, raw_vehicle_schema
 
 _ATTRIBUTES_AS_TEXT = T.StructType([T.StructField("attributes", T.StringType(), True)])
 
@@ -20,9 +20,16 @@ def validate_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     and booleans in string fields are accepted, so string fields are never bad.
     """
     line = F.col("line")
-    valid = is_json_object(line)
-    typed = parse_record(line)
-    text = parse_record(line, all_text=True)
+    # parse once per line into columns; every check below reads these columns, so no
+    # parse is repeated per field
+    parsed = lines.select(
+        *dict.fromkeys([*keep, "region_arg"]),
+        is_json_object(line).alias("_valid"),
+        F.from_json(line, raw_vehicle_schema(), JSON_OPTIONS).alias("_t"),
+        F.from_json(line, raw_vehicle_schema(all_text=True), JSON_OPTIONS).alias("_x"),
+        F.from_json(line, _ATTRIBUTES_AS_TEXT, JSON_OPTIONS).getField("attributes").alias("_a"),
+    )
+    typed, text = F.col("_t"), F.col("_x")
     checks: list[Column] = []
     for path, name, kind in VEHICLE_FIELDS:
         if kind == "string":
@@ -31,12 +38,12 @@ def validate_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
         value = flat_column(typed, path, name, kind)
         checks.append(F.when(raw.isNotNull() & value.isNull(), F.lit(name)))
     bad = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
-    attr_text = F.from_json(line, _ATTRIBUTES_AS_TEXT, JSON_OPTIONS).getField("attributes")
     known = F.array(*[F.lit(k) for k in ATTRIBUTE_KEYS])
-    unknown = F.array_sort(F.array_distinct(F.array_except(F.coalesce(F.json_object_keys(attr_text), F.array().cast("array<string>")), known)))
-    code = typed.getField("attributes").getField("wojewodztwo-kod")
     empty = F.array().cast("array<string>")
-    return lines.select(
+    unknown = F.array_sort(F.array_distinct(F.array_except(F.coalesce(F.json_object_keys("_a"), empty), known)))
+    code = typed.getField("attributes").getField("wojewodztwo-kod")
+    valid = F.col("_valid")
+    return parsed.select(
         *keep,
         valid.alias("valid_json"),
         (valid & typed.getField("id").isNotNull()).alias("has_id"),

@@ -14,7 +14,7 @@ from fleetline.functions.text import make_name, valid_production_year
 from fleetline.operators.flatten import flatten_lines
 from fleetline.plans.reports import active_on
 from fleetline.schemas import KEY
-from fleetline.sources.tables import read_table
+from fleetline.sources.tables import read_lines, read_table
 
 
 
@@ -24,7 +24,7 @@ def approx_distinct_by_region_make(spark: SparkSession, folder: str, rsd: float
     At a relative standard deviation of 1%, 5% error is a 5-sigma event; small groups
     are counted exactly by the sketch's sparse mode.
     """
-    lines = read_table(spark, folder, "vehicle_lines")
+    lines = read_lines(spark, folder)
     flat = flatten_lines(lines, keep=[]).where(F.col(KEY).isNotNull())
     return flat.groupBy("wojewodztwo_kod", make_name(F.col("marka")).alias("make")).agg(
         F.approx_count_distinct(KEY, rsd).alias("approx_vehicles")

@@ -20,7 +20,7 @@ from fleetline.operators.merge import accepted_batches, assert_unique_keys, upse
 from fleetline.operators.versions import LOAD_ORDER, latest_versions, parsed_lines, quarantined, same_row
 from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS, register_schema
 from fleetline.sinks.tables import IngestLog, RegisterStore
-from fleetline.sources.tables import read_table
+from fleetline.sources.tables import read_lines, read_table
 
 FLATTEN_REPORT_COLUMNS = [
     "line_id",
@@ -100,20 +100,20 @@ class RegisterLoader:
 
 def vehicle_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Typed flatten of every landed line (one row per line, no cleaning)."""
-    lines = read_table(spark, folder, "vehicle_lines")
+    lines = read_lines(spark, folder)
     return flatten_lines(lines, keep=["line_id"]).select(*FLATTEN_REPORT_COLUMNS)
 
 
 def latest_version_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per vehicle id over all landed lines, the latest load winning."""
-    lines = read_table(spark, folder, "vehicle_lines")
+    lines = read_lines(spark, folder)
     return latest_versions(parsed_lines(lines), carry=()).select(*VERSION_COLUMNS)
 
 
 def vehicle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the latest landed versions into the register; writes the merged register."""
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    lines = read_table(spark, folder, "vehicle_lines")
+    lines = read_lines(spark, folder)
     loader = RegisterLoader(spark, storage.new_job_dir(spark, "vehicle_upsert"))
     loader.bootstrap(register)
     loader.apply(lines)
@@ -142,7 +142,7 @@ def fleet_by_region_fuel(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rolling load of every current-pipeline file into the register, run by run."""
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    lines = read_table(spark, folder, "vehicle_lines").where(F.col("pipeline") == "current")
+    lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
     loader = RegisterLoader(spark, storage.new_job_dir(spark, "rolling_ingest"))
     loader.bootstrap(register)
     loader.apply(lines)
@@ -152,7 +152,7 @@ def rolling_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def silver_vehicle_load(spark: SparkSession, folder: str, run_date: str = "2026-10-15") -> DataFrame:
     """Load one run's current files: scan with schema, flatten, create if absent, merge on id."""
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    lines = read_table(spark, folder, "vehicle_lines").where(
+    lines = read_lines(spark, folder).where(
         (F.col("pipeline") == "current") & (F.col("run_date") == F.lit(run_date).cast("date"))
     )
     loader = RegisterLoader(spark, storage.new_job_dir(spark, "silver_vehicle_load"))
@@ -193,7 +193,7 @@ def staged_upsert_result(lines: DataFrame, target: DataFrame) -> tuple[DataFrame
 def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Staged loads: each current file validated as one batch, merged whole or rejected whole."""
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    lines = read_table(spark, folder, "vehicle_lines").where(F.col("pipeline") == "current")
+    lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
     job = storage.new_job_dir(spark, "staged_upsert")
     store = RegisterStore(spark, f"{job}/register")
     store.create_if_absent(register)
@@ -205,7 +205,7 @@ def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_affected_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows affected by each staged file upsert: its staging rows when accepted, else 0."""
-    lines = read_table(spark, folder, "vehicle_lines").where(F.col("pipeline") == "current")
+    lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
     verdicts = staged_file_verdicts(lines)
     return verdicts.select(
         "batch_id",
@@ -227,7 +227,7 @@ def batch_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     of replaying the runs one after another.
     """
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    lines = read_table(spark, folder, "vehicle_lines").where(F.col("pipeline") == "current")
+    lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
     parsed = flatten_lines(lines, keep=["run_date", "window_to", "line"])
     quarantine = parsed.where(F.col(KEY).isNull()).groupBy("run_date").agg(F.count(F.lit(1)).alias("quarantined"))
     per_run = latest_per_key(
@@ -275,7 +275,7 @@ def batch_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 def region_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles whose region changed between the register and their latest landed version."""
     register = read_table(spark, folder, "vehicle_register").select(KEY, F.col("wojewodztwo_kod").alias("from_code"))
-    lines = read_table(spark, folder, "vehicle_lines")
+    lines = read_lines(spark, folder)
     latest = latest_versions(parsed_lines(lines), carry=()).select(KEY, F.col("wojewodztwo_kod").alias("to_code"))
     moved = register.join(latest, KEY).where(~F.col("from_code").eqNullSafe(F.col("to_code")))
     return moved.groupBy("from_code", "to_code").agg(F.count(F.lit(1)).alias("vehicles"))
@@ -285,7 +285,7 @@ def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which flat fields changed between consecutive landed versions of each vehicle."""
     from pyspark.sql import Window
 
-    lines = read_table(spark, folder, "vehicle_lines")
+    lines = read_lines(spark, folder)
     parsed = flatten_lines(lines, keep=["line_id", "run_date", "window_to", "line"]).where(F.col(KEY).isNotNull())
     # identical lines parse to identical rows, so any row of a version group carries it
     versions = parsed.groupBy(KEY, "run_date", "window_to", "line").agg(

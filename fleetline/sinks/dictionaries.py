@@ -37,7 +37,7 @@ def land_dictionary_documents(docs: DataFrame, path: str) -> None:
 
 def read_landed_dictionaries(spark: SparkSession, path: str) -> DataFrame:
     """Read landed documents back whole, one row per file, with run date and dictionary."""
-    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     file_path = F.col("_metadata.file_path")
     run = F.to_date(F.regexp_extract(file_path, r"/run=(\d{8})/", 1), "yyyyMMdd")
     name = F.regexp_extract(file_path, r"/dictionary=([^/]+)/", 1)
