@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +60,15 @@ class RegisterLoader:
         self.job_dir = job_dir.rstrip("/")
         self.register = RegisterStore(spark, f"{self.job_dir}/register")
         self.log = IngestLog(spark, f"{self.job_dir}/ingest_log")
+        self.initial: DataFrame | None = None
 
     def bootstrap(self, initial: DataFrame | None) -> None:
-        """Create the register if absent: from ``initial``, or empty with the declared schema."""
-        if initial is None:
-            initial = self.spark.createDataFrame([], register_schema())
-        self.register.create_if_absent(initial)
+        """Start from ``initial`` (an existing register, read in place, never copied) or,
+        when there is none, create an empty register with the declared schema."""
+        if initial is not None:
+            self.initial = initial.select(*REGISTER_COLUMNS)
+        else:
+            self.register.create_if_absent(self.spark.createDataFrame([], register_schema()))
 
     def pending(self, lines: DataFrame) -> DataFrame:
         return lines.join(self.log.done_batches(), "batch_id", "left_anti")
@@ -72,27 +76,32 @@ class RegisterLoader:
     def apply(self, lines: DataFrame, order=LOAD_ORDER) -> DataFrame:
         """Apply all pending files of ``lines`` at once; returns rows affected per file."""
         started = _now()
-        pending = self.pending(lines)
         n = self.register.versions.next_number()
-        files_path = f"{self.job_dir}/files/v{n:06d}"
-        pending.select("batch_id").distinct().write.mode("overwrite").parquet(files_path)
+        # one parse feeds the file list, the quarantine and the staged versions
+        parsed = parsed_lines(self.pending(lines), extra=["source_file", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            files_path = f"{self.job_dir}/files/v{n:06d}"
+            parsed.select("batch_id").distinct().write.mode("overwrite").parquet(files_path)
+            quarantined(parsed).select("batch_id", "source_file", "line_no", "line_id", "line").write.mode("overwrite").parquet(
+                f"{self.job_dir}/quarantine/v{n:06d}"
+            )
+            staging_path = f"{self.job_dir}/staging/v{n:06d}"
+            latest_versions(parsed, order=order).write.mode("overwrite").parquet(staging_path)
+        finally:
+            parsed.unpersist()
         files = self.spark.read.parquet(files_path)
-        parsed = parsed_lines(pending, extra=["source_file", "line_no"])
-        quarantined(parsed).select("batch_id", "source_file", "line_no", "line_id", "line").write.mode("overwrite").parquet(
-            f"{self.job_dir}/quarantine/v{n:06d}"
-        )
-        staging_path = f"{self.job_dir}/staging/v{n:06d}"
-        latest_versions(parsed, order=order).write.mode("overwrite").parquet(staging_path)
         staged = self.spark.read.parquet(staging_path)
         assert_unique_keys(staged)
-        merged = upsert(self.register.read(), staged.select(*REGISTER_COLUMNS))
-        version = self.register.commit(merged)
+        version = self.register.commit(upsert(self.read(), staged.select(*REGISTER_COLUMNS)))
         self.log.mark_done(files, started, version)
         affected = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("affected"))
         return files.join(affected, "batch_id", "left").fillna(0, ["affected"])
 
     def read(self) -> DataFrame:
-        return self.register.read()
+        """The latest committed version, else the initial register."""
+        if self.register.exists() or self.initial is None:
+            return self.register.read()
+        return self.initial
 
 
 # ---------------------------------------------------------------- queries over landed lines
@@ -132,11 +141,19 @@ def region_fuel_counts(vehicles: DataFrame, names: DataFrame) -> DataFrame:
     return joined.select("wojewodztwo_kod", F.col("region_name"), "rodzaj_paliwa", "vehicles")
 
 
+def merged_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The register with the latest landed version of every id applied, as a DataFrame
+    (what ``vehicle_upsert`` writes), for reports that need the merged state but not a
+    stored copy of it."""
+    register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
+    batch = latest_versions(parsed_lines(read_lines(spark, folder)), carry=())
+    return upsert(register, batch)
+
+
 def fleet_by_region_fuel(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles per region and fuel after merging all landed files, with region names."""
-    merged = vehicle_upsert(spark, folder)
     names = region_keys(refreshed_entries(read_table(spark, folder, "dictionary_docs")))
-    return region_fuel_counts(merged, names)
+    return region_fuel_counts(merged_register(spark, folder), names)
 
 
 def rolling_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,36 +186,44 @@ def staging_rows(lines: DataFrame) -> DataFrame:
     return flatten_lines(lines, keep=["batch_id", "run_date", "line_id"])
 
 
-def staged_file_verdicts(lines: DataFrame) -> DataFrame:
-    """Per current file: run date, whether it is accepted, and its staging row count."""
-    staging = staging_rows(lines)
+def staged_file_verdicts(staging: DataFrame) -> DataFrame:
+    """Per staged file: run date, whether it is accepted, and its staging row count."""
     verdicts = accepted_batches(staging, "batch_id")
-    runs = lines.groupBy("batch_id").agg(F.min("run_date").alias("run_date"))
+    runs = staging.groupBy("batch_id").agg(F.min("run_date").alias("run_date"))
     return verdicts.join(runs, "batch_id")
 
 
-def staged_upsert_result(lines: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+def staged_upsert_result(staging: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply every accepted file whole, in (run_date, batch_id) order; reject the rest whole.
 
     Sequential application collapses to: per id, the row of the last accepted file that
-    holds it (accepted files hold each id once), upserted into the target.
+    holds it (accepted files hold each id once), upserted into the target, so all files
+    are merged with one anti-join however many there are.
     """
-    staging = staging_rows(lines)
-    verdicts = staged_file_verdicts(lines)
+    verdicts = staged_file_verdicts(staging)
     accepted = staging.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
     last = latest_per_key(accepted.select(*REGISTER_COLUMNS, "run_date", "batch_id"), [KEY], ["run_date", "batch_id"])
     return upsert(target, last.select(*REGISTER_COLUMNS)), verdicts
 
 
 def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged loads: each current file validated as one batch, merged whole or rejected whole."""
+    """Staged loads: each current file validated as one batch, merged whole or rejected whole.
+
+    The files are parsed once into a staging table; verdicts (accepted or rejected with
+    the reason counts) are written beside it; accepted files are merged into a new
+    register version, which is the atomic commit. A staging table belongs to the one
+    version it built, so the next load starts from an empty staging area.
+    """
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
     lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
     job = storage.new_job_dir(spark, "staged_upsert")
     store = RegisterStore(spark, f"{job}/register")
-    store.create_if_absent(register)
-    merged, verdicts = staged_upsert_result(lines, store.read())
-    verdicts.write.mode("overwrite").parquet(f"{job}/file_verdicts")
+    n = store.versions.next_number()
+    staging_path = f"{job}/staging/v{n:06d}"
+    staging_rows(lines).write.mode("overwrite").parquet(staging_path)
+    staging = spark.read.parquet(staging_path)
+    merged, verdicts = staged_upsert_result(staging, store.read() if store.exists() else register)
+    verdicts.write.mode("overwrite").parquet(f"{job}/verdicts/v{n:06d}")
     store.commit(merged)
     return store.read().select(*VERSION_COLUMNS)
 
@@ -206,7 +231,7 @@ def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_affected_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows affected by each staged file upsert: its staging rows when accepted, else 0."""
     lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
-    verdicts = staged_file_verdicts(lines)
+    verdicts = staged_file_verdicts(staging_rows(lines))
     return verdicts.select(
         "batch_id",
         "run_date",

@@ -58,34 +58,42 @@ class StreamingRegister:
         self.spark = spark
         self.job_dir = job_dir.rstrip("/")
         self.register = RegisterStore(spark, f"{self.job_dir}/register")
+        self.initial: DataFrame | None = None
 
     def _stamps_path(self, n: int) -> str:
         return f"{self.job_dir}/stamps/v{n:06d}"
 
     def bootstrap(self, initial: DataFrame) -> None:
-        if not self.register.exists():
-            write_register(initial, self.register.versions.path(1))
-            self.spark.createDataFrame([], "id string, stamp struct<landed_at:timestamp,line_id:bigint>").write.mode("overwrite").parquet(
-                self._stamps_path(1)
-            )
+        """Micro-batch 0 builds on ``initial`` (read in place, never copied)."""
+        self.initial = initial.select(*REGISTER_COLUMNS)
+
+    def _base(self, epoch: int) -> tuple[DataFrame, DataFrame]:
+        if epoch == 0:
+            stamps = self.spark.createDataFrame([], "id string, stamp struct<landed_at:timestamp,line_id:bigint>")
+            return self.initial, stamps
+        return read_register(self.spark, self.register.versions.path(epoch)), self.spark.read.parquet(self._stamps_path(epoch))
 
     def apply_batch(self, batch: DataFrame, epoch: int) -> None:
-        base_n, out_n = epoch + 1, epoch + 2
+        """Version ``epoch + 1`` from version ``epoch`` and this batch only (replay-safe)."""
+        base, stamps = self._base(epoch)
         parsed = flatten_lines(batch, keep=["line_id", "landed_at", "batch_id", "line_no", "source_file"])
         parsed.where(F.col(KEY).isNull()).select("batch_id", "source_file", "line_no", "line_id").write.mode("overwrite").parquet(
             f"{self.job_dir}/quarantine/epoch={epoch}"
         )
         valid = parsed.where(F.col(KEY).isNotNull()).withColumn("stamp", _stamp())
         latest = latest_per_key(valid.select(*REGISTER_COLUMNS, "stamp"), [KEY], ["stamp"])
-        stamps = self.spark.read.parquet(self._stamps_path(base_n))
         old = stamps.select(KEY, F.col("stamp").alias("_old"))
         winners = latest.join(old, KEY, "left").where(F.col("_old").isNull() | (F.col("stamp") > F.col("_old"))).drop("_old")
-        base = read_register(self.spark, self.register.versions.path(base_n))
-        write_register(upsert(base, winners.select(*REGISTER_COLUMNS)), self.register.versions.path(out_n))
-        upsert(stamps, winners.select(KEY, "stamp")).write.mode("overwrite").parquet(self._stamps_path(out_n))
+        winners_path = f"{self.job_dir}/winners/epoch={epoch}"
+        winners.write.mode("overwrite").parquet(winners_path)
+        winners = self.spark.read.parquet(winners_path)
+        upsert(stamps, winners.select(KEY, "stamp")).write.mode("overwrite").parquet(self._stamps_path(epoch + 1))
+        write_register(upsert(base, winners.select(*REGISTER_COLUMNS)), self.register.versions.path(epoch + 1))
 
     def read(self) -> DataFrame:
-        return self.register.read()
+        if self.register.exists():
+            return self.register.read()
+        return self.initial
 
 
 def streaming_ingest(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -37,6 +37,7 @@ def test_register_is_written_partitioned_with_string_codes(spark, tables):
     job = storage.new_job_dir(spark, "test_layout")
     loader = RegisterLoader(spark, job)
     loader.bootstrap(read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS))
+    loader.apply(read_table(spark, folder, "vehicle_lines"))
     path = loader.register.versions.latest_path()
     assert any(d.startswith("wojewodztwo_kod=") for d in storage.list_dirs(spark, path))
     back = read_register(spark, path)
