@@ -45,7 +45,8 @@ def read_landed_dictionaries(spark: SparkSession, path: str) -> DataFrame:
         run.alias("run_date"),
         name.alias("dictionary"),
         snapshot_file_name(run, name).alias("file_name"),
-        F.col("value").alias("doc"),
+        # the text writer ends every document with one newline; drop exactly that one
+        F.regexp_replace(F.col("value"), "\n$", "").alias("doc"),
         F.lit(None).cast("timestamp").alias("fetched_at"),
         F.lit(None).cast("long").alias("doc_id"),
     )
