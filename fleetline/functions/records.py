@@ -64,6 +64,24 @@ def flat_columns(record: Column) -> list[Column]:
     return [flat_column(record, path, name, kind) for path, name, kind in VEHICLE_FIELDS]
 
 
+def quote(name: str) -> str:
+    """A column or field name as a SQL identifier (names may contain hyphens)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def flat_column_sql(record: str, path: str, name: str, kind: str) -> str:
+    """SQL text of one register column taken from the struct column ``record``."""
+    value = ".".join([quote(record), *[quote(p) for p in path.split(".")]])
+    if kind == "double":
+        value = f"CASE WHEN isnan({value}) OR abs({value}) = double('Infinity') THEN NULL ELSE {value} END"
+    return f"{value} AS {quote(name)}"
+
+
+def flat_columns_sql(record: str) -> list[str]:
+    """The 71 register columns as SQL texts for one ``selectExpr`` (one call, not hundreds)."""
+    return [flat_column_sql(record, path, name, kind) for path, name, kind in VEHICLE_FIELDS]
+
+
 def record_id(line: Column) -> Column:
     """The record's id as text (a number id becomes its JSON text), null when absent."""
     return parse_record(line).getField("id")

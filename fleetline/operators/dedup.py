@@ -9,20 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.functions.records import quote
+
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
     payload = [c for c in df.columns if c not in keys and c not in order]
-    cols: list[Column] = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    packed = F.struct(*cols, F.struct(*[F.col(c) for c in payload]).alias("_p"))
-    agg = F.max(packed) if largest else F.min(packed)
-    picked = df.groupBy(*keys).agg(agg.alias("_w"))
-    return picked.select(
-        *keys,
-        *[F.col(f"_w._o{i}").alias(c) for i, c in enumerate(order)],
-        *[F.col(f"_w._p.{c}").alias(c) for c in payload],
+    fn = "max" if largest else "min"
+    ordered = ", ".join(f"{quote(c)} AS _o{i}" for i, c in enumerate(order))
+    packed = f"struct({ordered}{', ' if order else ''}struct({', '.join(quote(c) for c in payload)}) AS _p)"
+    picked = df.groupBy(*keys).agg(F.expr(f"{fn}({packed})").alias("_w"))
+    return picked.selectExpr(
+        *[quote(k) for k in keys],
+        *[f"_w._o{i} AS {quote(c)}" for i, c in enumerate(order)],
+        *[f"_w._p.{quote(c)} AS {quote(c)}" for c in payload],
     ).select(*df.columns)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.functions.records import flat_columns, parse_record
+from fleetline.functions.records import flat_columns_sql, parse_record, quote
 from fleetline.schemas import DICTIONARY_DOC
 
 
@@ -16,7 +16,7 @@ def flatten_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_i
     its own column only. One ``from_json`` per line, then plain field extraction.
     """
     parsed = lines.select(*keep, parse_record(F.col(line_col)).alias("_r"))
-    return parsed.select(*keep, *flat_columns(F.col("_r")))
+    return parsed.selectExpr(*[quote(k) for k in keep], *flat_columns_sql("_r"))
 
 
 def parse_dictionary(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
