@@ -76,3 +76,64 @@ def test_staged_upsert_rejects_whole_files(spark, tables):
         assert counts[b][0] == (b not in violations)
         if not counts[b][0]:
             assert counts[b][1] == 0
+
+
+def test_backfill_stopped_midway_then_resumed_equals_one_run(spark, tables):
+    folder = str(tables / "odd")
+    register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
+    history = read_table(spark, folder, "vehicle_lines").where(F.col("pipeline") == "history")
+    codes = landed._region_codes(spark, folder)
+
+    def start(job):
+        loader = RegisterLoader(spark, job)
+        loader.bootstrap(register)
+        progress = f"{job}/backfill_done"
+        read_table(spark, folder, "backfill_done").select(
+            F.col("year").cast("int"), "region_code", F.col("completed_at").cast("timestamp")
+        ).write.mode("overwrite").parquet(progress)
+        return loader, progress
+
+    whole, whole_progress = start(storage.new_job_dir(spark, "test_backfill_whole"))
+    landed.run_backfill(spark, whole, history, codes, whole_progress, 1935, 2025)
+
+    job = storage.new_job_dir(spark, "test_backfill_stopped")
+    stopped, progress = start(job)
+
+    class Stop(Exception):
+        pass
+
+    calls = {"n": 0}
+    original = stopped.apply
+
+    def apply_then_stop(lines, order=None):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise Stop()
+        return original(lines)
+
+    stopped.apply = apply_then_stop
+    try:
+        landed.run_backfill(spark, stopped, history, codes, progress, 1935, 2025, years_per_load=20)
+    except Stop:
+        pass
+    resumed = RegisterLoader(spark, job)
+    resumed.bootstrap(register)
+    landed.run_backfill(spark, resumed, history, codes, progress, 1935, 2025, years_per_load=20)
+    assert same(rows(whole.read()), rows(resumed.read()))
+    done = spark.read.parquet(progress).select("year", "region_code").distinct().count()
+    assert done == spark.read.parquet(whole_progress).select("year", "region_code").distinct().count()
+
+
+def test_bronze_rerun_replaces_only_its_slices(spark, tables):
+    from fleetline.sinks.bronze import landed_lines, write_ndjson
+
+    pages = read_table(spark, str(tables / "sf0.01"), "api_pages")
+    lines, _ = landed_lines(pages)
+    path = f"{storage.new_job_dir(spark, 'test_bronze')}/bronze"
+    write_ndjson(lines, path)
+    first = sorted(storage.list_dirs(spark, path))
+    one = lines.select("batch_id").distinct().orderBy("batch_id").first()[0]
+    write_ndjson(lines.where(F.col("batch_id") == one), path)
+    assert sorted(storage.list_dirs(spark, path)) == first
+    back = spark.read.text(path).count()
+    assert back == lines.count()
