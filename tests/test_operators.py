@@ -128,3 +128,19 @@ def test_envelope_kinds(spark):
 
 def test_rolling_window_defaults():
     assert rolling_window_py(dt.date(2025, 9, 15)) == (dt.date(2025, 9, 5), dt.date(2025, 9, 8))
+
+
+def test_region_seed_and_lookup(spark):
+    from fleetline.sources.region_seed import coords_violations, region_seed
+
+    seed = region_seed(spark)
+    assert seed.count() == 16 and seed.where(F.col("region_code").isNotNull()).count() == 0
+    assert dict(seed.dtypes)["capital_city_lat"] == "decimal(9,6)"
+    assert coords_violations(seed).count() == 0
+    entries = spark.createDataFrame(
+        [("wojewodztwa", "10", "ŁÓDZKIE"), ("wojewodztwa", "14", "MAZOWIECKIE")], "id_slownika string, klucz_slownika string, wartosc_slownika string"
+    )
+    filled = {r.capital_city: r.region_code for r in fill_region_codes(seed, entries).collect()}
+    assert filled["Łódź"] == "10" and filled["Warszawa"] == "14" and filled["Kraków"] is None
+    doubled = seed.unionByName(seed.limit(1))
+    assert coords_violations(doubled).count() == 2
