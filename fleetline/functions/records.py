@@ -80,8 +80,3 @@ def flat_column_sql(record: str, path: str, name: str, kind: str) -> str:
 def flat_columns_sql(record: str) -> list[str]:
     """The 71 register columns as SQL texts for one ``selectExpr`` (one call, not hundreds)."""
     return [flat_column_sql(record, path, name, kind) for path, name, kind in VEHICLE_FIELDS]
-
-
-def record_id(line: Column) -> Column:
-    """The record's id as text (a number id becomes its JSON text), null when absent."""
-    return parse_record(line).getField("id")

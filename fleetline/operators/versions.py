@@ -32,12 +32,3 @@ def latest_versions(parsed: DataFrame, order: Sequence[str] = LOAD_ORDER, carry:
     valid = parsed.where(F.col(KEY).isNotNull()).select(*REGISTER_COLUMNS, *carry, *[c for c in order if c not in carry])
     picked = latest_per_key(valid, [KEY], list(order))
     return picked.select(*REGISTER_COLUMNS, *carry)
-
-
-
-def same_row(left: str, right: str, columns: Sequence[str] = REGISTER_COLUMNS):
-    """Null-safe equality of two aliased rows over ``columns`` (two nulls are equal)."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond

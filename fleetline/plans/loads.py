@@ -18,7 +18,7 @@ from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.dictionaries import refreshed_entries, region_keys
 from fleetline.operators.flatten import flatten_lines
 from fleetline.operators.merge import accepted_batches, assert_unique_keys, upsert
-from fleetline.operators.versions import LOAD_ORDER, latest_versions, parsed_lines, quarantined, same_row
+from fleetline.operators.versions import LOAD_ORDER, latest_versions, parsed_lines, quarantined
 from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS, register_schema
 from fleetline.sinks.tables import IngestLog, RegisterStore
 from fleetline.sources.tables import read_lines, read_table
@@ -95,7 +95,9 @@ class RegisterLoader:
         version = self.register.commit(upsert(self.read(), staged.select(*REGISTER_COLUMNS)))
         self.log.mark_done(files, started, version)
         affected = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("affected"))
-        return files.join(affected, "batch_id", "left").fillna(0, ["affected"])
+        report_path = f"{self.job_dir}/affected/v{n:06d}"
+        files.join(affected, "batch_id", "left").fillna(0, ["affected"]).write.mode("overwrite").parquet(report_path)
+        return self.spark.read.parquet(report_path)
 
     def read(self) -> DataFrame:
         """The latest committed version, else the initial register."""
