@@ -188,11 +188,11 @@ def staging_rows(lines: DataFrame) -> DataFrame:
     return flatten_lines(lines, keep=["batch_id", "run_date", "line_id"])
 
 
-def staged_file_verdicts(staging: DataFrame) -> DataFrame:
+def staged_file_acceptance(staging: DataFrame) -> DataFrame:
     """Per staged file: run date, whether it is accepted, and its staging row count."""
-    verdicts = accepted_batches(staging, "batch_id")
+    acceptance = accepted_batches(staging, "batch_id")
     runs = staging.groupBy("batch_id").agg(F.min("run_date").alias("run_date"))
-    return verdicts.join(runs, "batch_id")
+    return acceptance.join(runs, "batch_id")
 
 
 def staged_upsert_result(staging: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -202,16 +202,16 @@ def staged_upsert_result(staging: DataFrame, target: DataFrame) -> tuple[DataFra
     holds it (accepted files hold each id once), upserted into the target, so all files
     are merged with one anti-join however many there are.
     """
-    verdicts = staged_file_verdicts(staging)
-    accepted = staging.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
+    acceptance = staged_file_acceptance(staging)
+    accepted = staging.join(acceptance.where("accepted").select("batch_id"), "batch_id", "left_semi")
     last = latest_per_key(accepted.select(*REGISTER_COLUMNS, "run_date", "batch_id"), [KEY], ["run_date", "batch_id"])
-    return upsert(target, last.select(*REGISTER_COLUMNS)), verdicts
+    return upsert(target, last.select(*REGISTER_COLUMNS)), acceptance
 
 
 def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Staged loads: each current file validated as one batch, merged whole or rejected whole.
 
-    The files are parsed once into a staging table; verdicts (accepted or rejected with
+    The files are parsed once into a staging table; acceptance (accepted or rejected with
     the reason counts) are written beside it; accepted files are merged into a new
     register version, which is the atomic commit. A staging table belongs to the one
     version it built, so the next load starts from an empty staging area.
@@ -224,8 +224,8 @@ def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
     staging_path = f"{job}/staging/v{n:06d}"
     staging_rows(lines).write.mode("overwrite").parquet(staging_path)
     staging = spark.read.parquet(staging_path)
-    merged, verdicts = staged_upsert_result(staging, store.read() if store.exists() else register)
-    verdicts.write.mode("overwrite").parquet(f"{job}/verdicts/v{n:06d}")
+    merged, acceptance = staged_upsert_result(staging, store.read() if store.exists() else register)
+    acceptance.write.mode("overwrite").parquet(f"{job}/acceptance/v{n:06d}")
     store.commit(merged)
     return store.read().select(*VERSION_COLUMNS)
 
@@ -233,8 +233,8 @@ def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_affected_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows affected by each staged file upsert: its staging rows when accepted, else 0."""
     lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
-    verdicts = staged_file_verdicts(staging_rows(lines))
-    return verdicts.select(
+    acceptance = staged_file_acceptance(staging_rows(lines))
+    return acceptance.select(
         "batch_id",
         "run_date",
         "accepted",
