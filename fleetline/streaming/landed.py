@@ -180,7 +180,7 @@ class SightingCounts:
             .agg(F.sum("n").alias("n"))
             .where(F.col("n") != 0)
         )
-        summed.coalesce(1).write.mode("overwrite").parquet(self.path(epoch + 1))
+        summed.write.mode("overwrite").parquet(self.path(epoch + 1))
 
     def latest(self) -> DataFrame:
         versions = [int(d[1:]) for d in storage.list_dirs(self.spark, self.base) if storage.is_committed(self.spark, f"{self.base}/{d}")]
@@ -242,7 +242,7 @@ class WindowTable:
     def apply_batch(self, updates: DataFrame, epoch: int) -> None:
         prev = self.spark.read.parquet(self.path(epoch))
         kept = prev.join(updates.select("window_start"), "window_start", "left_anti")
-        kept.unionByName(updates).coalesce(1).write.mode("overwrite").parquet(self.path(epoch + 1))
+        kept.unionByName(updates).write.mode("overwrite").parquet(self.path(epoch + 1))
 
     def latest(self) -> DataFrame:
         versions = [int(d[1:]) for d in storage.list_dirs(self.spark, self.base) if storage.is_committed(self.spark, f"{self.base}/{d}")]
