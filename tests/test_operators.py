@@ -144,3 +144,45 @@ def test_region_seed_and_lookup(spark):
     assert filled["Łódź"] == "10" and filled["Warszawa"] == "14" and filled["Kraków"] is None
     doubled = seed.unionByName(seed.limit(1))
     assert coords_violations(doubled).count() == 2
+
+
+def test_year_window_and_date_range_guards(spark):
+    from fleetline.functions.dates import year_window
+    from fleetline.plans.filters import by_first_registration
+
+    lo, hi = year_window(F.lit(2000))
+    lo2, hi2 = year_window(F.lit(2000), overlap_days=2)
+    r = spark.range(1).select(lo.alias("a"), hi.alias("b"), lo2.alias("c"), hi2.alias("d")).first()
+    assert (r.a, r.b, r.c, r.d) == (dt.date(2000, 1, 1), dt.date(2000, 12, 31), dt.date(2000, 1, 1), dt.date(2001, 1, 2))
+    reg = spark.createDataFrame([("1", dt.date(2020, 5, 1)), ("2", dt.date(2020, 5, 2)), ("3", None)], "id string, data_pierwszej_rejestracji_w_kraju date")
+    assert [x.id for x in by_first_registration(reg, "2020-05-01", "2020-05-01").collect()] == ["1"]
+    with pytest.raises(ValueError):
+        by_first_registration(reg, "2020-05-02", "2020-05-01")
+
+
+def test_vehicle_moving_region_leaves_no_stale_row(spark):
+    from fleetline import storage
+    from fleetline.sinks.tables import RegisterStore
+
+    schema = register_schema()
+    empty = {f.name: None for f in schema.fields}
+    row = dict(empty, id="1", wojewodztwo_kod="02", marka="A")
+    store = RegisterStore(spark, f"{storage.new_job_dir(spark, 'test_move')}/register")
+    store.create_if_absent(spark.createDataFrame([tuple(row[c] for c in REGISTER_COLUMNS)], schema))
+    moved = dict(row, wojewodztwo_kod="14")
+    store.commit(upsert(store.read(), spark.createDataFrame([tuple(moved[c] for c in REGISTER_COLUMNS)], schema)))
+    out = [(r.id, r.wojewodztwo_kod) for r in store.read().collect()]
+    assert out == [("1", "14")]
+
+
+def test_append_doubles_rows(spark):
+    from fleetline import storage
+    from fleetline.sinks.tables import write_table
+
+    path = f"{storage.new_job_dir(spark, 'test_append')}/dictionary"
+    df = spark.createDataFrame([("wojewodztwa", "02")], "id_slownika string, klucz_slownika string")
+    write_table(df, path)
+    write_table(df, path, mode="append")
+    assert spark.read.parquet(path).count() == 2
+    with pytest.raises(ValueError):
+        write_table(df, path, mode="ignore")
