@@ -104,18 +104,25 @@ def _fuel_features(df: DataFrame) -> DataFrame:
 
 
 def fit_fuel_model(train: DataFrame, seed: int = 7) -> PipelineModel:
+    """Features, a random forest and the label decoding, fitted on rows with a known fuel.
+
+    The label indexer is applied to the training rows only: in the scoring model it
+    would drop exactly the rows to be scored, whose fuel is missing.
+    """
     imputers, filled = _numeric_features(FUEL_NUMERIC)
-    label = StringIndexer(inputCol="rodzaj_paliwa", outputCol="label", handleInvalid="skip").fit(train)
-    stages = [
-        *imputers,
-        StringIndexer(inputCol="kategoria_pojazdu", outputCol="category_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="rodzaj_pojazdu", outputCol="kind_ix", handleInvalid="keep"),
-        label,
-        VectorAssembler(inputCols=[*filled, "has_co2", "category_ix", "kind_ix"], outputCol="features", handleInvalid="keep"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=seed, maxBins=64),
-        IndexToString(inputCol="prediction", outputCol="predicted_fuel", labels=label.labels),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    features = Pipeline(
+        stages=[
+            *imputers,
+            StringIndexer(inputCol="kategoria_pojazdu", outputCol="category_ix", handleInvalid="keep"),
+            StringIndexer(inputCol="rodzaj_pojazdu", outputCol="kind_ix", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*filled, "has_co2", "category_ix", "kind_ix"], outputCol="features", handleInvalid="keep"),
+        ]
+    ).fit(train)
+    label = StringIndexer(inputCol="rodzaj_paliwa", outputCol="label").fit(train)
+    prepared = label.transform(features.transform(train))
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=seed, maxBins=64).fit(prepared)
+    decode = IndexToString(inputCol="prediction", outputCol="predicted_fuel", labels=label.labels)
+    return PipelineModel(stages=[features, forest, decode])
 
 
 def fuel_type_inference(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,3 +124,20 @@ def test_fuel_model_beats_majority_on_held_out_rows(spark, tables):
     register = read_table(spark, str(tables / "sf0.01"), "vehicle_register")
     result = estimates.evaluate_fuel(register)
     assert result["n"] > 100 and result["accuracy"] > result["baseline_accuracy"]
+
+
+def test_fuel_inference_scores_every_motor_vehicle_missing_fuel(spark, tables):
+    folder = str(tables / "sf0.01")
+    got = estimates.fuel_type_inference(spark, folder)
+    missing = estimates.motor_vehicles(read_table(spark, folder, "vehicle_register")).where(F.col("rodzaj_paliwa").isNull())
+    assert got.count() == missing.count() > 0
+    assert got.where(F.col("predicted_fuel").isNull()).count() == 0
+
+
+def test_co2_imputation_scores_every_motor_vehicle_missing_co2(spark, tables):
+    folder = str(tables / "sf0.01")
+    got = estimates.co2_imputation(spark, folder)
+    co2 = F.col("poziom_emisji_co2")
+    missing = estimates.motor_vehicles(read_table(spark, folder, "vehicle_register")).where(co2.isNull() | (co2 <= 0))
+    assert got.count() == missing.count() > 0
+    assert got.where(F.col("estimated_co2").isNull() | (F.col("estimated_co2") < 0)).count() == 0
