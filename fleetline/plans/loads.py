@@ -159,7 +159,11 @@ def fleet_by_region_fuel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily rolling load of every current-pipeline file into the register, all pending runs in one merge (equal to applying them run by run, since the latest load wins)."""
+    """Daily rolling load of every current-pipeline file into the register.
+
+    All pending runs go into one merge, which equals applying them run by run because
+    the latest load wins.
+    """
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
     lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
     loader = RegisterLoader(spark, storage.new_job_dir(spark, "rolling_ingest"))
