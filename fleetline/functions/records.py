@@ -59,11 +59,6 @@ def flat_column(record: Column, path: str, name: str, kind: str) -> Column:
     return value.alias(name)
 
 
-def flat_columns(record: Column) -> list[Column]:
-    """The 71 register columns, in register order, from a parsed record struct."""
-    return [flat_column(record, path, name, kind) for path, name, kind in VEHICLE_FIELDS]
-
-
 def quote(name: str) -> str:
     """A column or field name as a SQL identifier (names may contain hyphens)."""
     return "`" + name.replace("`", "``") + "`"

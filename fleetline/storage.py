@@ -47,13 +47,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
-
-
 def is_committed(spark: SparkSession, path: str) -> bool:
     """A Spark write is complete once its ``_SUCCESS`` marker exists."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
