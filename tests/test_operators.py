@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +187,25 @@ def test_append_doubles_rows(spark):
     assert spark.read.parquet(path).count() == 2
     with pytest.raises(ValueError):
         write_table(df, path, mode="ignore")
+
+
+def test_refresh_drops_vanished_keys_and_counts_repeated_snapshot_once(spark):
+    from fleetline.operators.dictionaries import refreshed_entries
+
+    # made-up snapshots of one dictionary: the newer one lacks key 04 and was landed twice
+    def doc(entries):
+        return json.dumps({"data": {"id": "wojewodztwa", "links": {"self": "s"}, "attributes": {"dostepne-rekordy-slownika": [
+            {"klucz-slownika": k, "wartosc-slownika": v, "liczba-wystapien": 1} for k, v in entries]}}})
+
+    old = doc([("02", "A"), ("04", "B")])
+    new = doc([("02", "A2")])
+    docs = spark.createDataFrame(
+        [
+            (1, "wojewodztwa", dt.date(2026, 9, 1), dt.datetime(2026, 9, 1, 2), old),
+            (2, "wojewodztwa", dt.date(2026, 9, 8), dt.datetime(2026, 9, 8, 2), new),
+            (3, "wojewodztwa", dt.date(2026, 9, 8), dt.datetime(2026, 9, 8, 3), new),
+        ],
+        "doc_id long, dictionary string, run_date date, fetched_at timestamp, doc string",
+    )
+    rows = [(r.klucz_slownika, r.wartosc_slownika) for r in refreshed_entries(docs).collect()]
+    assert rows == [("02", "A2")]
