@@ -90,6 +90,9 @@ class RegisterLoader:
         finally:
             parsed.unpersist()
         files = self.spark.read.parquet(files_path)
+        if files.isEmpty():
+            # nothing pending: the register stays at its current version
+            return files.withColumn("affected", F.lit(0).cast("long"))
         staged = self.spark.read.parquet(staging_path)
         assert_unique_keys(staged)
         version = self.register.commit(upsert(self.read(), staged.select(*REGISTER_COLUMNS)))
