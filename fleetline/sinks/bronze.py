@@ -51,10 +51,13 @@ def landed_lines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.select("batch_id", "region_arg", "window_from", "window_to", "line_no", "line"), status
 
 
-def land_slices(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
-    """Land complete slices; failed slices land nothing. Returns the landed lines."""
-    lines, _ = landed_lines(pages)
+def land_slices(spark: SparkSession, pages: DataFrame, path: str, status_path: str | None = None) -> DataFrame:
+    """Land complete slices; failed slices land nothing and are reported in ``status_path``
+    (one row per slice: ok, broken or bad_envelope). Returns the landed lines."""
+    lines, status = landed_lines(pages)
     write_ndjson(lines, path)
+    if status_path:
+        status.write.mode("overwrite").parquet(status_path)
     return lines
 
 
