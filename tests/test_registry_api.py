@@ -78,3 +78,31 @@ def test_scan_fails_on_missing_data_key(spark):
     )
     with pytest.raises(Exception, match="data key"):
         df.collect()
+
+
+DICTS = {
+    "https://registry.example.invalid/slowniki/wojewodztwa": {"data": {"id": "wojewodztwa", "attributes": {"dostepne-rekordy-slownika": [
+        {"klucz-slownika": "02", "wartosc-slownika": "NADODRZAŃSKIE", "liczba-wystapien": 7}]}}},
+    "https://registry.example.invalid/slowniki/marka": {"errors": []},
+}
+
+
+def fake_dictionary_fetch(url, params):
+    # made-up dictionary responses
+    if url not in DICTS:
+        return 404, "{}"
+    return 200, json.dumps(DICTS[url], ensure_ascii=False)
+
+
+def test_dictionary_source_reads_one_document_per_dictionary(spark):
+    from fleetline.operators.flatten import flatten_dictionary
+
+    register_sources(spark, fake_dictionary_fetch)
+    reader = spark.read.format("registry_dictionaries").option("base_url", "https://registry.example.invalid/slowniki")
+    docs = reader.option("dictionaries", "wojewodztwa").load()
+    rows = docs.collect()
+    assert [r.dictionary for r in rows] == ["wojewodztwa"] and rows[0].fetched_at is not None
+    flat = flatten_dictionary(docs, keep=["dictionary"]).collect()
+    assert [(r.klucz_slownika, r.wartosc_slownika, r.liczba_wystapien) for r in flat] == [("02", "NADODRZAŃSKIE", 7)]
+    with pytest.raises(Exception, match="data key"):
+        reader.option("dictionaries", "marka").load().collect()
