@@ -137,3 +137,31 @@ def test_bronze_rerun_replaces_only_its_slices(spark, tables):
     assert sorted(storage.list_dirs(spark, path)) == first
     back = spark.read.text(path).count()
     assert back == lines.count()
+
+
+def test_failure_between_commit_and_log_then_rerun_gives_same_table(spark, tables):
+    folder = str(tables / "sf0.001")
+    register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
+    lines = read_table(spark, folder, "vehicle_lines").where(F.col("pipeline") == "current")
+    clean = RegisterLoader(spark, storage.new_job_dir(spark, "test_clean"))
+    clean.bootstrap(register)
+    clean.apply(lines)
+
+    job = storage.new_job_dir(spark, "test_crash")
+    crashed = RegisterLoader(spark, job)
+    crashed.bootstrap(register)
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped before the completion record")
+
+    crashed.log.mark_done = fail
+    try:
+        crashed.apply(lines)
+    except RuntimeError:
+        pass
+    assert crashed.log.done_batches().count() == 0
+    rerun = RegisterLoader(spark, job)
+    rerun.bootstrap(register)
+    rerun.apply(lines)
+    assert same(rows(clean.read()), rows(rerun.read()))
+    assert rerun.log.done_batches().count() == lines.select("batch_id").distinct().count()
