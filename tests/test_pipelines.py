@@ -165,3 +165,16 @@ def test_failure_between_commit_and_log_then_rerun_gives_same_table(spark, table
     rerun.apply(lines)
     assert same(rows(clean.read()), rows(rerun.read()))
     assert rerun.log.done_batches().count() == lines.select("batch_id").distinct().count()
+
+
+def test_stream_micro_batch_replay_changes_nothing(spark, tables):
+    folder = str(tables / "sf0.001")
+    lines = read_table(spark, folder, "vehicle_lines")
+    target = streams.StreamingRegister(spark, storage.new_job_dir(spark, "test_replay"))
+    target.bootstrap(read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS))
+    target.apply_batch(lines, 0)
+    first = rows(target.read())
+    target.apply_batch(lines, 0)
+    assert same(first, rows(target.read()))
+    target.apply_batch(lines, 1)
+    assert same(first, rows(target.read()))
