@@ -278,7 +278,10 @@ def batch_change_summary(spark: SparkSession, folder: str) -> DataFrame:
         *[F.lag(c).over(w).alias(f"p_{c}") for c in REGISTER_COLUMNS],
         F.lag("run_date").over(w).isNotNull().alias("has_prev"),
     )
-    reg = register.select(*[F.col(c).alias(f"r_{c}") for c in REGISTER_COLUMNS])
+    # only register rows of landed ids matter: a semi-join against the (small) landed id set
+    # keeps the full-width register out of the shuffle
+    touched = register.join(per_run.select(KEY).distinct(), KEY, "left_semi")
+    reg = touched.select(*[F.col(c).alias(f"r_{c}") for c in REGISTER_COLUMNS])
     joined = prev.join(reg, prev[f"n_{KEY}"] == reg[f"r_{KEY}"], "left")
     before_exists = F.col("has_prev") | F.col(f"r_{KEY}").isNotNull()
     same_prev = F.lit(True)
