@@ -209,3 +209,28 @@ def test_refresh_drops_vanished_keys_and_counts_repeated_snapshot_once(spark):
     )
     rows = [(r.klucz_slownika, r.wartosc_slownika) for r in refreshed_entries(docs).collect()]
     assert rows == [("02", "A2")]
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from fleetline.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+
+
+def test_jobs_need_a_shared_folder():
+    from types import SimpleNamespace
+
+    from fleetline import storage
+
+    session = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: default),
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.shared_root(session)
+    session.conf = SimpleNamespace(get=lambda key, default=None: "hdfs:///shared/x/")
+    assert storage.shared_root(session) == "hdfs:///shared/x"
