@@ -8,6 +8,7 @@ gives the same table, because each id simply keeps its latest version.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +77,17 @@ class RegisterLoader:
     def apply(self, lines: DataFrame, order=LOAD_ORDER) -> DataFrame:
         """Apply all pending files of ``lines`` at once; returns rows affected per file."""
         started = _now()
-        n = self.register.versions.next_number()
+        # this run's own folders: the version it will commit plus a unique suffix
+        run = f"v{self.register.versions.next_number():06d}-{uuid.uuid4().hex[:12]}"
         # one parse feeds the file list, the quarantine and the staged versions
         parsed = parsed_lines(self.pending(lines), extra=["source_file", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            files_path = f"{self.job_dir}/files/v{n:06d}"
+            files_path = f"{self.job_dir}/files/{run}"
             parsed.select("batch_id").distinct().write.mode("overwrite").parquet(files_path)
             quarantined(parsed).select("batch_id", "source_file", "line_no", "line_id", "line").write.mode("overwrite").parquet(
-                f"{self.job_dir}/quarantine/v{n:06d}"
+                f"{self.job_dir}/quarantine/{run}"
             )
-            staging_path = f"{self.job_dir}/staging/v{n:06d}"
+            staging_path = f"{self.job_dir}/staging/{run}"
             latest_versions(parsed, order=order).write.mode("overwrite").parquet(staging_path)
         finally:
             parsed.unpersist()
@@ -98,7 +100,7 @@ class RegisterLoader:
         version = self.register.commit(upsert(self.read(), staged.select(*REGISTER_COLUMNS)))
         self.log.mark_done(files, started, version)
         affected = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("affected"))
-        report_path = f"{self.job_dir}/affected/v{n:06d}"
+        report_path = f"{self.job_dir}/affected/{run}"
         files.join(affected, "batch_id", "left").fillna(0, ["affected"]).write.mode("overwrite").parquet(report_path)
         return self.spark.read.parquet(report_path)
 

@@ -178,3 +178,15 @@ def test_stream_micro_batch_replay_changes_nothing(spark, tables):
     assert same(first, rows(target.read()))
     target.apply_batch(lines, 1)
     assert same(first, rows(target.read()))
+
+
+def test_new_versions_skip_folders_left_by_an_interrupted_run(spark):
+    from fleetline.sinks.tables import TableVersions
+
+    base = f"{storage.new_job_dir(spark, 'test_versions')}/t"
+    versions = TableVersions(spark, base)
+    spark.range(3).write.parquet(versions.path(1))
+    # a folder without a commit marker, as an interrupted write leaves it
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(versions.path(2))
+    assert versions.committed() == [1] and versions.latest() == 1
+    assert versions.next_number() == 3
