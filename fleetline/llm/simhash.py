@@ -111,6 +111,15 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     return hosts.union(sent).groupBy("cell", "host", "guest").applyInArrow(compare, "a long, b long")
 
 
+def _grouped(hashed: DataFrame, radius: int) -> DataFrame:
+    """For each fingerprint its component's ``root`` and ``component_id``, the smallest ``id`` in it."""
+    distinct = hashed.groupBy("fp").agg(F.min("id").alias("least"))
+    parts = connected_components(link_fingerprints(distinct.select("fp"), radius))
+    roots = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    names = roots.groupBy("root").agg(F.min("least").alias("component_id"))
+    return roots.join(names, "root").select("fp", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -119,14 +128,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col:
     with a null id are kept and name no component; it is null if a component has no other rows.
     """
     hashed = staged(fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle, other=("id",)), "simhash")
-    distinct = hashed.groupBy("fp").agg(F.min("id").alias("least"))
-    parts = staged(connected_components(link_fingerprints(distinct.select("fp"), radius)), "simhash-components")
-    roots = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    names = roots.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = roots.join(names, "root").select("fp", "component_id")
+    named = _grouped(hashed, radius)
     return hashed.join(named, "fp").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_representatives(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of every group of near copies, the one with the smallest id; columns unchanged.
+
+    Of rows that repeat an id one is kept, and of a group without ids one row.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), text_col)
+    hashed = staged(fingerprints(whole, shingle, text_col, other=("doc", "id", "row")), "simhash")
+    named = _grouped(hashed, radius)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = hashed.join(named, "fp").groupBy("root").agg(first.alias("first")).select("first.row")
+    return hashed.join(kept, "row", "left_semi").select("doc.*")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, so that one of each can be kept."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

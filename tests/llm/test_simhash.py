@@ -10,7 +10,7 @@ import xxhash
 
 import fleetline.llm.simhash as simhash
 from fleetline.llm.components import connected_components
-from fleetline.llm.simhash import document_near_duplicates, fingerprint, link_fingerprints, near_duplicates
+from fleetline.llm.simhash import document_near_duplicates, fingerprint, keep_representatives, link_fingerprints, near_duplicates
 
 
 def by_hand(text, shingle=4):
@@ -82,3 +82,12 @@ def test_odd_rows(spark):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fp int")).collect()
     assert sorted(((r.doc_id or 0), r.component_id or 0) for r in got) == [(0, 0), (0, 2), (2, 2), (2, 2), (3, 2), (7, 7), (9, 7)]
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(3, "a b c d e", "x"), (2, "A b c d e", "y"), (2, "A b c d e", "z"), (4, "something else here now", None), (None, "lone text", "k"), (None, "lone text", "k"), (7, None, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = keep_representatives(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "lone text"), (2, "A b c d e"), (4, "something else here now"), (7, "")]
+    assert keep_representatives(docs.limit(0)).collect() == []
