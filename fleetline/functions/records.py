@@ -6,7 +6,8 @@ flatten stays inside whole-stage code generation and never leaves the executor J
 Typing rules of a raw record, as the permissive JSON reader with a strict date format
 applies them field by field (a rejected value becomes null, its siblings survive):
 
-* string: a JSON string unchanged; a number or boolean becomes its JSON text;
+* string: a JSON string unchanged; a number or boolean becomes its JSON text as written;
+  an object or array is rejected;
 * int: an integer literal within 32 bits;
 * double: any JSON number (NaN and infinities, which only come from text, are nulled);
 * boolean: ``true`` or ``false``;
@@ -31,18 +32,24 @@ JSON_OPTIONS = {
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the text is a JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(line).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else, false otherwise (never null).
+
+    The JSON functions stop at the end of the first value, so the text is read as a value
+    inside an object of our own: anything after it then breaks that object or adds keys.
+    """
+    around = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit(',"end":0}')))
+    return F.coalesce(line.rlike(r"\A\s*\{") & (around == F.array(F.lit("line"), F.lit("end"))), F.lit(False))
 
 
-def parse_record(line: Column, all_text: bool = False) -> Column:
+def parse_record(line: Column, all_text: bool = False, checked: bool = False) -> Column:
     """Parse one raw record into its nested struct; a line that is not a complete JSON
     object (truncated, an array, a scalar) gives a null struct.
 
     The reader alone is not enough: on a truncated line it keeps the fields it read
-    before the break, so completeness is checked separately.
+    before the break, so completeness is checked separately, unless the caller has (``checked``).
     """
-    return F.when(is_json_object(line), F.from_json(line, raw_vehicle_schema(all_text), JSON_OPTIONS))
+    record = F.from_json(line, raw_vehicle_schema(all_text), JSON_OPTIONS)
+    return record if checked else F.when(is_json_object(line), record)
 
 
 def _leaf(record: Column, path: str) -> Column:
@@ -64,14 +71,29 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def flat_column_sql(record: str, path: str, name: str, kind: str) -> str:
-    """SQL text of one register column taken from the struct column ``record``."""
+def written_text_sql(value: str, line: str, path: str) -> str:
+    """SQL text of a string field as the raw ``line`` has it.
+
+    The reader turns nested values into text and respells numbers. Both show in the first
+    characters of the result; only such values are looked up in the line. Inside a JSON
+    string quotes are escaped, so a key in quotes is found only where it is a key.
+    """
+    key = f'"{path.split(".")[-1]}"\\s*:\\s*'
+    nested = f"(startswith({value}, '{{') OR startswith({value}, '[')) AND {line} RLIKE r'{key}[\\[{{]'"
+    number = f"contains({value}, '.') AND {value} < ':' AND {line} RLIKE r'{key}-?[0-9]'"
+    return f"CASE WHEN {nested} THEN NULL WHEN {number} THEN regexp_extract({line}, r'{key}([-+.0-9eE]+)', 1) ELSE {value} END"
+
+
+def flat_column_sql(record: str, line: str, path: str, name: str, kind: str) -> str:
+    """SQL text of one register column taken from the struct column ``record`` parsed from ``line``."""
     value = ".".join([quote(record), *[quote(p) for p in path.split(".")]])
+    if kind == "string":
+        value = written_text_sql(value, quote(line), path)
     if kind == "double":
         value = f"CASE WHEN isnan({value}) OR abs({value}) = double('Infinity') THEN NULL ELSE {value} END"
     return f"{value} AS {quote(name)}"
 
 
-def flat_columns_sql(record: str) -> list[str]:
+def flat_columns_sql(record: str, line: str) -> list[str]:
     """The 71 register columns as SQL texts for one ``selectExpr`` (one call, not hundreds)."""
-    return [flat_column_sql(record, path, name, kind) for path, name, kind in VEHICLE_FIELDS]
+    return [flat_column_sql(record, line, path, name, kind) for path, name, kind in VEHICLE_FIELDS]

@@ -13,5 +13,5 @@ def make_name(marka: Column) -> Column:
 
 def valid_production_year(rok: Column, lowest: int, highest: int) -> Column:
     """The production year as an int when it is exactly four ASCII digits in range, else null."""
-    year = F.when(rok.rlike(r"^[0-9]{4}$"), rok.cast("int"))
+    year = F.when(rok.rlike(r"\A[0-9]{4}\z"), rok.cast("int"))
     return F.when((year >= lowest) & (year <= highest), year)

@@ -1,8 +1,8 @@
 """De-duplication by key: latest version wins, or first array position wins.
 
-Both are hash aggregations over ``max``/``min`` of a struct, so Spark combines map-side
-before the shuffle and never sorts whole groups; a hot key costs one aggregation
-buffer, not one task holding all of its rows.
+Both are aggregations over ``max``/``min`` of a struct, so Spark combines map-side before the
+shuffle; a hot key costs one aggregation buffer, not one task holding all of its rows. Text in
+the struct makes Spark sort rows by key, so pass no more columns than the choice needs.
 """
 
 from __future__ import annotations

@@ -9,14 +9,15 @@ from fleetline.functions.records import flat_columns_sql, parse_record, quote
 from fleetline.schemas import DICTIONARY_DOC
 
 
-def flatten_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",), line_col: str = "line") -> DataFrame:
+def flatten_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",), line_col: str = "line", checked: bool = False) -> DataFrame:
     """One flat 71-column row per raw line, no cleaning; ``keep`` columns ride along.
 
     A line that is not a JSON object gives all nulls; a rejected value gives a null in
-    its own column only. One ``from_json`` per line, then plain field extraction.
+    its own column only. One ``from_json`` per line, then plain field extraction. With
+    ``checked`` the caller has made sure that every line is a JSON object.
     """
-    parsed = lines.select(*keep, parse_record(F.col(line_col)).alias("_r"))
-    return parsed.selectExpr(*[quote(k) for k in keep], *flat_columns_sql("_r"))
+    parsed = lines.select(*keep, parse_record(F.col(line_col), checked=checked).alias("_r"), F.col(line_col).alias("_line"))
+    return parsed.selectExpr(*[quote(k) for k in keep], *flat_columns_sql("_r", "_line"))
 
 
 def parse_dictionary(docs: DataFrame, doc_col: str = "doc") -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.functions.records import JSON_OPTIONS, is_json_object, written_text_sql
 from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.flatten import flatten_lines
 from fleetline.schemas import KEY, REGISTER_COLUMNS
@@ -16,19 +17,23 @@ from fleetline.schemas import KEY, REGISTER_COLUMNS
 LOAD_ORDER = ("run_date", "window_to", "line")
 
 
-def parsed_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Flatten landed lines keeping their file metadata (``extra`` plus ordering columns)."""
+def keyed_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Landed lines with their vehicle id (null if the line is no JSON object or has none) and file metadata."""
+    text = F.expr(written_text_sql("_r.id", "line", "id"))
     keep = list(dict.fromkeys(["line_id", "batch_id", *LOAD_ORDER, *extra]))
-    return flatten_lines(lines, keep=keep)
+    read = F.when(is_json_object(F.col("line")), F.from_json("line", "id string", JSON_OPTIONS))
+    return lines.select(*keep, read.alias("_r")).select(text.alias(KEY), *keep)
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
+def quarantined(keyed: DataFrame) -> DataFrame:
     """Lines never merged: not a JSON object, or no id. Kept with their file and line number."""
-    return parsed.where(F.col(KEY).isNull())
+    return keyed.where(F.col(KEY).isNull())
 
 
-def latest_versions(parsed: DataFrame, order: Sequence[str] = LOAD_ORDER, carry: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """One row per id: the 71 register columns of its winning line, plus ``carry`` columns."""
-    valid = parsed.where(F.col(KEY).isNotNull()).select(*REGISTER_COLUMNS, *carry, *[c for c in order if c not in carry])
-    picked = latest_per_key(valid, [KEY], list(order))
-    return picked.select(*REGISTER_COLUMNS, *carry)
+def latest_versions(keyed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per id: the 71 register columns of its winning line, plus ``carry`` columns.
+
+    Winners are picked by id and load order alone; only they are parsed in full.
+    """
+    narrow = keyed.where(F.col(KEY).isNotNull()).select(KEY, *dict.fromkeys([*LOAD_ORDER, *carry]))
+    return flatten_lines(latest_per_key(narrow, [KEY], list(LOAD_ORDER)).drop(KEY), keep=list(carry), checked=True).select(*REGISTER_COLUMNS, *carry)

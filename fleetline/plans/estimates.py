@@ -46,6 +46,12 @@ def _cast_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def tree_bins(train: DataFrame, categorical: list[str]) -> int:
+    """Bins for a tree: one for each value of its widest category and for unknown ones, 64 at least."""
+    counts = train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
+    return max(64, *[n + 1 for n in counts])
+
+
 # ---------------------------------------------------------------- CO2
 
 
@@ -60,17 +66,20 @@ def fit_co2_model(train: DataFrame, seed: int = 7) -> PipelineModel:
         *imputers,
         StringIndexer(inputCol="rodzaj_paliwa", outputCol="fuel_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=[*filled, "fuel_ix"], outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol="poziom_emisji_co2", maxIter=30, maxDepth=5, seed=seed, maxBins=64),
+        GBTRegressor(featuresCol="features", labelCol="poziom_emisji_co2", maxIter=30, maxDepth=5, seed=seed, maxBins=tree_bins(train, ["rodzaj_paliwa"])),
     ]
     return Pipeline(stages=stages).fit(train)
 
 
 def co2_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate missing declared CO2 of motor vehicles from engine size, power, mass, fuel and year."""
+    """Estimate missing declared CO2 of motor vehicles from engine size, power, mass, fuel and year.
+
+    A declared 0 stands: it is the true value of an electric vehicle.
+    """
     register = read_table(spark, folder, "vehicle_register")
     motor = _cast_numeric(motor_vehicles(register), NUMERIC)
     model = fit_co2_model(motor.where(F.col("poziom_emisji_co2") > 0))
-    missing = motor.where(F.col("poziom_emisji_co2").isNull() | (F.col("poziom_emisji_co2") <= 0))
+    missing = motor.where(F.col("poziom_emisji_co2").isNull())
     scored = model.transform(missing)
     return scored.select(
         "id", "wojewodztwo_kod", "rodzaj_paliwa", F.greatest(F.col("prediction"), F.lit(0.0)).alias("estimated_co2")
@@ -120,7 +129,7 @@ def fit_fuel_model(train: DataFrame, seed: int = 7) -> PipelineModel:
     ).fit(train)
     label = StringIndexer(inputCol="rodzaj_paliwa", outputCol="label").fit(train)
     prepared = label.transform(features.transform(train))
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=seed, maxBins=64).fit(prepared)
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=seed, maxBins=tree_bins(train, ["kategoria_pojazdu", "rodzaj_pojazdu"])).fit(prepared)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_fuel", labels=label.labels)
     return PipelineModel(stages=[features, forest, decode])
 

@@ -19,7 +19,7 @@ from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.dictionaries import refreshed_entries, region_keys
 from fleetline.operators.flatten import flatten_lines
 from fleetline.operators.merge import accepted_batches, assert_unique_keys, upsert
-from fleetline.operators.versions import LOAD_ORDER, latest_versions, parsed_lines, quarantined
+from fleetline.operators.versions import LOAD_ORDER, keyed_lines, latest_versions, quarantined
 from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS, register_schema
 from fleetline.sinks.tables import IngestLog, RegisterStore
 from fleetline.sources.tables import read_lines, read_table
@@ -74,35 +74,48 @@ class RegisterLoader:
     def pending(self, lines: DataFrame) -> DataFrame:
         return lines.join(self.log.done_batches(), "batch_id", "left_anti")
 
-    def apply(self, lines: DataFrame, order=LOAD_ORDER) -> DataFrame:
-        """Apply all pending files of ``lines`` at once; returns rows affected per file."""
+    def stamps(self) -> DataFrame:
+        """The load order of the version that the current register holds of each loaded id."""
+        n = self.register.versions.latest()
+        path = f"{self.job_dir}/stamps/v{n or 0:06d}"
+        if n is not None and storage.is_committed(self.spark, path):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], "id string, run_date date, window_to date, line string")
+
+    def apply(self, lines: DataFrame) -> DataFrame:
+        """Apply all pending files of ``lines`` at once; returns rows affected per file.
+
+        A version replaces a loaded one only if it comes later in load order, so late old files
+        never bring old values back. A file affects as many rows as it has ids.
+        """
         started = _now()
         # this run's own folders: the version it will commit plus a unique suffix
         run = f"v{self.register.versions.next_number():06d}-{uuid.uuid4().hex[:12]}"
-        # one parse feeds the file list, the quarantine and the staged versions
-        parsed = parsed_lines(self.pending(lines), extra=["source_file", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+        # one reading of the ids feeds the file report, the quarantine and the staged versions
+        keyed = keyed_lines(self.pending(lines), extra=["source_file", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            files_path = f"{self.job_dir}/files/{run}"
-            parsed.select("batch_id").distinct().write.mode("overwrite").parquet(files_path)
-            quarantined(parsed).select("batch_id", "source_file", "line_no", "line_id", "line").write.mode("overwrite").parquet(
-                f"{self.job_dir}/quarantine/{run}"
-            )
+            files_path = f"{self.job_dir}/affected/{run}"
+            keyed.groupBy("batch_id").agg(F.count_distinct(KEY).alias("affected")).write.parquet(files_path)
+            quarantined(keyed).select("batch_id", "source_file", "line_no", "line_id", "line").write.parquet(f"{self.job_dir}/quarantine/{run}")
             staging_path = f"{self.job_dir}/staging/{run}"
-            latest_versions(parsed, order=order).write.mode("overwrite").parquet(staging_path)
+            latest_versions(keyed, carry=LOAD_ORDER).write.parquet(staging_path)
         finally:
-            parsed.unpersist()
+            keyed.unpersist()
         files = self.spark.read.parquet(files_path)
         if files.isEmpty():
             # nothing pending: the register stays at its current version
-            return files.withColumn("affected", F.lit(0).cast("long"))
+            return files
         staged = self.spark.read.parquet(staging_path)
         assert_unique_keys(staged)
-        version = self.register.commit(upsert(self.read(), staged.select(*REGISTER_COLUMNS)))
+        stamps = self.stamps()
+        known = stamps.select(KEY, F.struct(*LOAD_ORDER).alias("_known"))
+        newer = staged.join(known, KEY, "left").where(F.col("_known").isNull() | (F.struct(*LOAD_ORDER) >= F.col("_known")))
+        # stamps are written first, under the number the register version will get: they count once it is committed
+        number = self.register.versions.next_number()
+        upsert(stamps, newer.select(KEY, *LOAD_ORDER)).write.mode("overwrite").parquet(f"{self.job_dir}/stamps/v{number:06d}")
+        version = self.register.commit(upsert(self.read(), newer.select(*REGISTER_COLUMNS)))
         self.log.mark_done(files, started, version)
-        affected = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("affected"))
-        report_path = f"{self.job_dir}/affected/{run}"
-        files.join(affected, "batch_id", "left").fillna(0, ["affected"]).write.mode("overwrite").parquet(report_path)
-        return self.spark.read.parquet(report_path)
+        return files
 
     def read(self) -> DataFrame:
         """The latest committed version, else the initial register."""
@@ -123,7 +136,7 @@ def vehicle_flatten(spark: SparkSession, folder: str) -> DataFrame:
 def latest_version_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per vehicle id over all landed lines, the latest load winning."""
     lines = read_lines(spark, folder)
-    return latest_versions(parsed_lines(lines), carry=()).select(*VERSION_COLUMNS)
+    return latest_versions(keyed_lines(lines)).select(*VERSION_COLUMNS)
 
 
 def vehicle_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +166,7 @@ def merged_register(spark: SparkSession, folder: str) -> DataFrame:
     (what ``vehicle_upsert`` writes), for reports that need the merged state but not a
     stored copy of it."""
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    batch = latest_versions(parsed_lines(read_lines(spark, folder)), carry=())
+    batch = latest_versions(keyed_lines(read_lines(spark, folder)))
     return upsert(register, batch)
 
 
@@ -163,15 +176,15 @@ def fleet_by_region_fuel(spark: SparkSession, folder: str) -> DataFrame:
     return region_fuel_counts(merged_register(spark, folder), names)
 
 
-def rolling_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_ingest(spark: SparkSession, folder: str, job_dir: str | None = None) -> DataFrame:
     """Daily rolling load of every current-pipeline file into the register.
 
     All pending runs go into one merge, which equals applying them run by run because
-    the latest load wins.
+    the latest load wins. A later call with the same ``job_dir`` loads only new files.
     """
     register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
     lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
-    loader = RegisterLoader(spark, storage.new_job_dir(spark, "rolling_ingest"))
+    loader = RegisterLoader(spark, job_dir or storage.new_job_dir(spark, "rolling_ingest"))
     loader.bootstrap(register)
     loader.apply(lines)
     return loader.read().select(*VERSION_COLUMNS)
@@ -185,7 +198,7 @@ def silver_vehicle_load(spark: SparkSession, folder: str, run_date: str = "2026-
     )
     loader = RegisterLoader(spark, storage.new_job_dir(spark, "silver_vehicle_load"))
     loader.bootstrap(register)
-    loader.apply(lines, order=("window_to", "line"))
+    loader.apply(lines)
     return loader.read().select(*VERSION_COLUMNS)
 
 
@@ -236,6 +249,8 @@ def staged_upsert(spark: SparkSession, folder: str) -> DataFrame:
     merged, acceptance = staged_upsert_result(staging, store.read() if store.exists() else register)
     acceptance.write.mode("overwrite").parquet(f"{job}/acceptance/v{n:06d}")
     store.commit(merged)
+    # the files are in the register now: leave the staging table empty
+    spark.createDataFrame([], staging.schema).write.mode("overwrite").parquet(staging_path)
     return store.read().select(*VERSION_COLUMNS)
 
 
@@ -315,7 +330,7 @@ def region_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles whose region changed between the register and their latest landed version."""
     register = read_table(spark, folder, "vehicle_register").select(KEY, F.col("wojewodztwo_kod").alias("from_code"))
     lines = read_lines(spark, folder)
-    latest = latest_versions(parsed_lines(lines), carry=()).select(KEY, F.col("wojewodztwo_kod").alias("to_code"))
+    latest = latest_versions(keyed_lines(lines)).select(KEY, F.col("wojewodztwo_kod").alias("to_code"))
     moved = register.join(latest, KEY).where(~F.col("from_code").eqNullSafe(F.col("to_code")))
     return moved.groupBy("from_code", "to_code").agg(F.count(F.lit(1)).alias("vehicles"))
 

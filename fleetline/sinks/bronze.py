@@ -56,6 +56,11 @@ def land_slices(spark: SparkSession, pages: DataFrame, path: str, status_path: s
     (one row per slice: ok, broken or bad_envelope). Returns the landed lines."""
     lines, status = landed_lines(pages)
     write_ndjson(lines, path)
+    # a slice that no longer has records writes nothing above; its file is replaced by an empty one
+    empty = status.where(F.col("status") == "ok").join(lines.select("batch_id").distinct(), "batch_id", "left_anti")
+    nothing = spark.createDataFrame([], "line string")
+    for row in empty.select("batch_id").toLocalIterator():
+        nothing.write.mode("overwrite").text(f"{path}/batch_id={row.batch_id}")
     if status_path:
         status.write.mode("overwrite").parquet(status_path)
     return lines

@@ -32,4 +32,4 @@ def read_vehicle_files(spark: SparkSession, path: str, glob: str | None = None)
     even when a later projection prunes it (a pruned file scan would skip parsing).
     """
     lines = read_ndjson_lines(spark, path, glob)
-    return lines.select(parse_record(F.col("line")).alias("r"), "source_file").selectExpr(*flat_columns_sql("r"), "source_file")
+    return lines.select(parse_record(F.col("line")).alias("r"), "line", "source_file").selectExpr(*flat_columns_sql("r", "line"), "source_file")

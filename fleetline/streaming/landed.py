@@ -96,9 +96,9 @@ class StreamingRegister:
         return self.initial
 
 
-def streaming_ingest(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def streaming_ingest(spark: SparkSession, folder: str, max_files: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Upsert landed lines read as a stream into the register; returns the final register."""
-    job = storage.new_job_dir(spark, "streaming_ingest")
+    job = job_dir or storage.new_job_dir(spark, "streaming_ingest")
     target = StreamingRegister(spark, job)
     target.bootstrap(read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS))
     lines_schema = read_table(spark, folder, "vehicle_lines").schema
@@ -187,13 +187,13 @@ class SightingCounts:
         return self.spark.read.parquet(self.path(max(versions)))
 
 
-def streaming_daily_registrations(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def streaming_daily_registrations(spark: SparkSession, folder: str, max_files: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Newly seen vehicles per registration date and region over the landed-line stream.
 
     The earliest line of each id (by landed_at, then line_id) lives in the state store;
     only count changes leave it, and a small counts table absorbs them per micro-batch.
     """
-    job = storage.new_job_dir(spark, "streaming_daily_registrations")
+    job = job_dir or storage.new_job_dir(spark, "streaming_daily_registrations")
     counts = SightingCounts(spark, job)
     counts.bootstrap()
     lines_schema = read_table(spark, folder, "vehicle_lines").schema
@@ -249,13 +249,13 @@ class WindowTable:
         return self.spark.read.parquet(self.path(max(versions)))
 
 
-def streaming_quality_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def streaming_quality_counts(spark: SparkSession, folder: str, max_files: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Hourly tumbling-window counts of landed lines, invalid lines, missing ids and files.
 
     Update mode emits each changed window as lines arrive; no watermark is set because
     late lines must still count in their own window (state is one row per hour).
     """
-    job = storage.new_job_dir(spark, "streaming_quality_counts")
+    job = job_dir or storage.new_job_dir(spark, "streaming_quality_counts")
     table = WindowTable(spark, job)
     table.bootstrap()
     lines_schema = read_table(spark, folder, "vehicle_lines").schema

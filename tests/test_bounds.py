@@ -138,6 +138,6 @@ def test_co2_imputation_scores_every_motor_vehicle_missing_co2(spark, tables):
     folder = str(tables / "sf0.01")
     got = estimates.co2_imputation(spark, folder)
     co2 = F.col("poziom_emisji_co2")
-    missing = estimates.motor_vehicles(read_table(spark, folder, "vehicle_register")).where(co2.isNull() | (co2 <= 0))
+    missing = estimates.motor_vehicles(read_table(spark, folder, "vehicle_register")).where(co2.isNull())
     assert got.count() == missing.count() > 0
     assert got.where(F.col("estimated_co2").isNull() | (F.col("estimated_co2") < 0)).count() == 0
