@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetline.functions.shipping import ship_by_value
 from fleetline.llm.batches import slices
 
 WINDOW = 13
@@ -147,12 +148,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     schema = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in out.schema])
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        sent = docs.sparkSession.sparkContext.broadcast(ItemIndex([(r.item, r.text) for r in own.collect()], window))
+        index = ItemIndex([(r.item, r.text) for r in own.collect()], window)
 
-        def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, text_col):
                 kind = part.schema.field("found").type
-                found = _search([t or "" for t in part.column(at).to_pylist()], part.column("found").to_pylist(), sent.value)
+                found = _search([t or "" for t in part.column(at).to_pylist()], part.column("found").to_pylist(), index)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found, kind)], schema=part.schema)
 
         out = out.mapInArrow(search, schema)
@@ -185,3 +186,6 @@ def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return contamination(found.select("doc_id", "found")).select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", F.col("found.longest").alias("longest_match"))
+
+
+ship_by_value(__name__)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetline.functions.shipping import ship_by_value
 from fleetline.llm.batches import slices, texts_of
 
 BITS = 14
@@ -105,12 +106,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     Texts that are null or hold no letter get ``und`` and 0, as does every text if the model has learned no language.
     """
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    sent = docs.sparkSession.sparkContext.broadcast(model)
     at = columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
-            lang, odds = sent.value.predict([t or "" for t in part.column(at).to_pylist()])
+            lang, odds = model.predict([t or "" for t in part.column(at).to_pylist()])
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lang, pa.string()), pa.array(odds, pa.float64())], [*columns, "lang_pred", "score"])
 
     kept = docs.select(*columns)
@@ -131,3 +131,6 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
     scored = identify(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+ship_by_value(__name__)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetline.functions.shipping import ship_by_value
 from fleetline.llm.batches import slices
 from fleetline.llm.contamination import words_of
 from fleetline.llm.license_templates import TEMPLATES
@@ -94,13 +95,13 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """
     columns = [c for c in docs.columns if c != "licenses"]
     at = columns.index(text_col)
-    sent = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, threshold))
+    index = TemplateIndex(templates, threshold)
     out = docs.select(*columns).withColumn("licenses", F.lit(None).cast(_LICENSES))
     schema = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in out.schema])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
-            found = [sent.value.scan(t) for t in part.column(at).to_pylist()]
+            found = [index.scan(t) for t in part.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found, part.schema.field("licenses").type)], schema=part.schema)
 
     return out.mapInArrow(scan, schema)
@@ -111,3 +112,6 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")).select("doc_id", "licenses")
     best = F.array_sort("licenses", lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1).otherwise(a["start"] - b["start"]))
     return found.withColumn("license", F.get(best, F.lit(0))["license"])
+
+
+ship_by_value(__name__)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetline.functions.shipping import ship_by_value
+
 SUBSTRINGS = 8
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 16384
@@ -134,7 +136,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec
     base, asked = base.where(F.size("v") == common.d), asked.where(F.size("v") == common.d)
     share = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(-(-common.n // sample_rows))) == 0
     sample = np.array([r.v for r in base.where(share).select("v").limit(sample_rows).collect()] or [base.first().v])
-    sent = rows.sparkSession.sparkContext.broadcast(fit_codes(sample, common.most, k))
+    codes = fit_codes(sample, common.most, k)
     shards, blocks = common.n // SHARD_ROWS + 1, asked.count() // BLOCK_QUERIES + 1
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -145,9 +147,9 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec
         matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(own) and len(questions):
-            shard = Shard(own["id"].to_numpy(), matrix(own), sent.value)
+            shard = Shard(own["id"].to_numpy(), matrix(own), codes)
             vectors = matrix(questions)
-            for query, vector, code in zip(questions["id"].to_pylist(), vectors, sent.value.encode(vectors)):
+            for query, vector, code in zip(questions["id"].to_pylist(), vectors, codes.encode(vectors)):
                 found, score = shard.search(query, vector, code, k)
                 out.append((np.full(len(found), query), found, score))
         return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
@@ -161,3 +163,6 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, among all others."""
     rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
     return nearest(rows, rows.where(F.col("vec_id") % 20 == 0)).withColumnRenamed("id", "vec_id")
+
+
+ship_by_value(__name__)

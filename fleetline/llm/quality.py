@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetline.functions.shipping import ship_by_value
 from fleetline.llm.batches import slices, staged
 from fleetline.llm.language_id import held_out
 
@@ -132,11 +133,10 @@ def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     """``measured`` with ``score``, the probability that a text is of class 1, in place of its statistics ``x``."""
     other = [c for c in measured.columns if c not in ("x", "score")]
     chosen = measured.select(*other, "x")
-    sent = measured.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(sent.value.score(_rows(part.column("x"))), pa.float64())], [*other, "score"])
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(model.score(_rows(part.column("x"))), pa.float64())], [*other, "score"])
 
     schema = chosen.select(*other, F.lit(0.0).alias("score")).schema
     for field in schema:
@@ -154,3 +154,6 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
     model = fit_quality(measured.join(labels, "doc_id"))
     return score_quality(measured, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+ship_by_value(__name__)

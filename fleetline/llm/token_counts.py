@@ -3,24 +3,23 @@
 A SentencePiece BPE model whose pieces hold a space mark only at their start never merges
 across the start of a run of spaces. So a text's count is the sum over its pre-tokens (spaces
 plus the word after them), and a pre-token's count never changes. Counting runs map-side in two
-tiers: a compact table of the model's own whole words, sent to every task (its size is bounded by
-the vocabulary), then a per-worker cache that encodes each further pre-token once. Nothing is
-shuffled.
+tiers: a compact table of the model's own whole words, broadcast with the task's code (its size is
+bounded by the vocabulary), then a bounded cache in each worker's task, which encodes a further
+pre-token once. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetline.functions.shipping import ship_by_value
 from fleetline.llm.batches import slices, texts_of
 
 MARK = "▁"
@@ -28,7 +27,6 @@ CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 
 _SPACED = re.compile(" +[^ ]*")
-_worker: dict[str, WordLengths] = {}
 
 
 class WordLengths(dict):
@@ -74,14 +72,6 @@ def frequent_words(model: bytes) -> dict[str, int]:
     return dict(zip(words, map(len, encoder.encode(words, num_threads=1)), strict=True))
 
 
-def worker_lengths(key: str, sent: Broadcast) -> WordLengths:
-    """The worker's own table, kept between tasks."""
-    if key not in _worker:
-        _worker.clear()
-        _worker[key] = WordLengths(*sent.value)
-    return _worker[key]
-
-
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", limit: int = 4096) -> DataFrame:
     """One row per input row: its id, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
@@ -90,11 +80,10 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     """
     with open(model_path, "rb") as f:
         model = f.read()
-    sent = docs.sparkSession.sparkContext.broadcast((model, frequent_words(model)))
-    key = hashlib.sha256(model).hexdigest()
+    frequent = frequent_words(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = worker_lengths(key, sent)
+        lengths = WordLengths(model, frequent)
         for part in slices(batches, "text"):
             tokens = pa.array([lengths.count(t) for t in texts_of(part, "text")], pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("n_bytes"), tokens], ["id", "n_bytes", "n_tokens"])
@@ -110,3 +99,6 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document under the 32k piece vocabulary, for context limits and token budgets."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)
+
+
+ship_by_value(__name__)
