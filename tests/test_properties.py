@@ -74,14 +74,10 @@ def expect(kind, v, present):
     if isinstance(v, int):
         return str(v)
     if isinstance(v, float):
-        return ANY_TEXT
+        return json.dumps(v)
     return v
 
 
-# a number's JSON text may be spelled differently by different writers (1e-05, 1.0E-5)
-ANY_TEXT = object()
-
-
 FIELDS = [("masa-wlasna", "masa_wlasna", "int"), ("pojemnosc-skokowa-silnika", "pojemnosc_skokowa_silnika", "double"),
           ("hak", "hak", "boolean"), ("data-pierwszej-rejestracji-w-kraju", "data_pierwszej_rejestracji_w_kraju", "date"),
           ("marka", "marka", "string")]
@@ -105,9 +101,7 @@ def test_flatten_follows_typing_rules(spark, records):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         for a, b in zip(g, e):
-            if b is ANY_TEXT:
-                assert isinstance(a, str) and a != "", (g, e, lines[g[0]][1])
-            elif isinstance(b, float) and not isinstance(b, bool):
+            if isinstance(b, float) and not isinstance(b, bool):
                 assert a is not None and abs(a - b) <= 1e-6 * max(1.0, abs(b)), (g, e, lines[g[0]][1])
             else:
                 assert a == b, (g, e, lines[g[0]][1])
