@@ -21,8 +21,7 @@ from fleetline.sources.tables import read_lines, read_table
 def approx_distinct_by_region_make(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct vehicles landed per (region, make) with HyperLogLog++.
 
-    At a relative standard deviation of 1%, 5% error is a 5-sigma event; small groups
-    are counted exactly by the sketch's sparse mode.
+    At a relative standard deviation of 1%, 5% error is a 5-sigma event.
     """
     lines = read_lines(spark, folder)
     flat = flatten_lines(lines, keep=[]).where(F.col(KEY).isNotNull())

@@ -158,7 +158,7 @@ def fleet_snapshot_by_year_end(spark: SparkSession, folder: str, first_year: int
 
     Each vehicle becomes +1 at its registration year and -1 after its deregistration
     year (counted per kind and year), and a running sum over years gives the active
-    fleet, so the register is scanned once, not once per year.
+    fleet, so the number of register scans doesn't depend on the number of years.
     """
     reg = _register(spark, folder)
     first = F.col("data_pierwszej_rejestracji_w_kraju")
