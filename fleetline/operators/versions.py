@@ -17,12 +17,16 @@ from fleetline.schemas import KEY, REGISTER_COLUMNS
 LOAD_ORDER = ("run_date", "window_to", "line")
 
 
+def with_id(lines: DataFrame) -> DataFrame:
+    """Add the vehicle id of each raw ``line``: null if the line is no JSON object or has none."""
+    read = F.when(is_json_object(F.col("line")), F.from_json("line", "id string", JSON_OPTIONS))
+    return lines.withColumn("_r", read).withColumn(KEY, F.expr(written_text_sql("_r.id", "line", "id"))).drop("_r")
+
+
 def keyed_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Landed lines with their vehicle id (null if the line is no JSON object or has none) and file metadata."""
-    text = F.expr(written_text_sql("_r.id", "line", "id"))
+    """Landed lines with their vehicle id and file metadata."""
     keep = list(dict.fromkeys(["line_id", "batch_id", *LOAD_ORDER, *extra]))
-    read = F.when(is_json_object(F.col("line")), F.from_json("line", "id string", JSON_OPTIONS))
-    return lines.select(*keep, read.alias("_r")).select(text.alias(KEY), *keep)
+    return with_id(lines.select(*keep)).select(KEY, *keep)
 
 
 def quarantined(keyed: DataFrame) -> DataFrame:
