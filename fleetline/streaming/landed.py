@@ -1,33 +1,27 @@
 """Structured Streaming over landed lines: register upserts, first sightings, hourly quality.
 
-Every sink here is a ``foreachBatch`` that writes a table version named after the
-micro-batch id and built only from the previous version and that batch, so a batch
-replayed after a restart rewrites the same version with the same rows: effects are
-neither lost nor repeated. Checkpoints live under the job folder.
+A micro-batch may run again after a restart. The register therefore names its versions after
+the batch and builds each from the one before; the aggregates append updates that may repeat
+without effect. Checkpoints live under the job folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetline import storage
-from fleetline.functions.shipping import ship_by_value
 from fleetline.functions.records import is_json_object
 from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.flatten import flatten_lines
 from fleetline.operators.merge import upsert
+from fleetline.operators.versions import with_id
 from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS
 from fleetline.sinks.tables import RegisterStore, write_register
 from fleetline.sources.tables import read_register, read_table, table_path
 
 
-
 def line_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Landed lines as a file stream with the declared table schema."""
     # a stored table may be a single file: name it as a one-name glob, "{file}", since the
@@ -113,171 +107,61 @@ def streaming_ingest(spark: SparkSession, folder: str, max_files: int | None = N
     return target.read().select(*VERSION_COLUMNS)
 
 
-# ---------------------------------------------------------------- first sightings
-
-_SIGHTING = T.StructType(
-    [
-        T.StructField("landed_us", T.LongType()),
-        T.StructField("line_id", T.LongType()),
-        T.StructField("reg_day", T.IntegerType()),
-        T.StructField("region", T.StringType()),
-    ]
-)
-_DELTA = T.StructType(
-    [
-        T.StructField("reg_day", T.IntegerType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("delta", T.IntegerType()),
-    ]
-)
-
-
-def _first_sighting(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the earliest line of one id; emit +1/-1 count changes when it moves."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.sort_values(["landed_us", "line_id"]).iloc[0]
-        cand = (int(row["landed_us"]), int(row["line_id"]), row["reg_day"], row["region"])
-        if best is None or cand[:2] < best[:2]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    out = []
-    if old is None:
-        out.append((best[2], best[3], 1))
-    elif best[:2] < (old[0], old[1]):
-        out.append((old[2], old[3], -1))
-        out.append((best[2], best[3], 1))
-    else:
-        return
-    state.update(tuple(None if (isinstance(v, float) and pd.isna(v)) else v for v in best))
-    yield pd.DataFrame(
-        [(None if pd.isna(d) else int(d), r, x) for d, r, x in out], columns=["reg_day", "region", "delta"]
-    ).astype({"reg_day": "Int32", "delta": "int32"})
-
-
-class SightingCounts:
-    """New vehicles per (registration date, region), kept as versions by micro-batch id."""
-
-    def __init__(self, spark: SparkSession, job_dir: str):
-        self.spark = spark
-        self.base = f"{job_dir.rstrip('/')}/counts"
-
-    def path(self, n: int) -> str:
-        return f"{self.base}/v{n:06d}"
-
-    def bootstrap(self) -> None:
-        self.spark.createDataFrame([], "reg_day int, region string, n long").write.mode("overwrite").parquet(self.path(0))
-
-    def apply_batch(self, deltas: DataFrame, epoch: int) -> None:
-        prev = self.spark.read.parquet(self.path(epoch))
-        summed = (
-            prev.unionByName(deltas.select("reg_day", "region", F.col("delta").cast("long").alias("n")))
-            .groupBy("reg_day", "region")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") != 0)
-        )
-        summed.write.mode("overwrite").parquet(self.path(epoch + 1))
-
-    def latest(self) -> DataFrame:
-        versions = [int(d[1:]) for d in storage.list_dirs(self.spark, self.base) if storage.is_committed(self.spark, f"{self.base}/{d}")]
-        return self.spark.read.parquet(self.path(max(versions)))
+# ---------------------------------------------------------------- running aggregates
 
 
-def streaming_daily_registrations(spark: SparkSession, folder: str, max_files: int | None = None, job_dir: str | None = None) -> DataFrame:
-    """Newly seen vehicles per registration date and region over the landed-line stream.
+def _updates(aggregate: DataFrame, job: str) -> DataFrame:
+    """Run a streaming aggregation over all that has arrived; returns every update it has given so far.
 
-    The earliest line of each id (by landed_at, then line_id) lives in the state store;
-    only count changes leave it, and a small counts table absorbs them per micro-batch.
+    Each micro-batch appends its changed groups. A batch replayed after a restart appends them again, so
+    readers must combine a group's updates with ``min`` or ``max``, which repeats don't change.
     """
-    job = job_dir or storage.new_job_dir(spark, "streaming_daily_registrations")
-    counts = SightingCounts(spark, job)
-    counts.bootstrap()
-    lines_schema = read_table(spark, folder, "vehicle_lines").schema
-    stream = line_stream(spark, table_path(folder, "vehicle_lines"), lines_schema, max_files)
-    flat = flatten_lines(stream, keep=["line_id", "landed_at"]).where(F.col(KEY).isNotNull())
-    sightings = flat.select(
-        KEY,
-        F.unix_micros(F.col("landed_at").cast("timestamp")).alias("landed_us"),
-        "line_id",
-        F.unix_date("data_pierwszej_rejestracji_w_kraju").alias("reg_day"),
-        F.col("wojewodztwo_kod").alias("region"),
-    )
-    deltas = sightings.groupBy(KEY).applyInPandasWithState(
-        _first_sighting, _DELTA, _SIGHTING, "append", GroupStateTimeout.NoTimeout
-    )
+    path = f"{job}/updates"
+    spark = aggregate.sparkSession
+    spark.createDataFrame([], aggregate.schema).write.mode("append").parquet(path)
     query = (
-        deltas.writeStream.foreachBatch(counts.apply_batch)
+        aggregate.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, epoch: changed.write.mode("append").parquet(path))
         .option("checkpointLocation", f"{job}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    out = counts.latest()
-    return out.select(
-        F.date_from_unix_date("reg_day").alias("reg_date"), F.col("region").alias("wojewodztwo_kod"), F.col("n").cast("long").alias("new_vehicles")
-    )
+    return spark.read.schema(aggregate.schema).parquet(path)
 
 
-# ---------------------------------------------------------------- hourly quality counts
-
-
-class WindowTable:
-    """Hourly counts upserted by window start, one version per micro-batch."""
-
-    def __init__(self, spark: SparkSession, job_dir: str):
-        self.spark = spark
-        self.base = f"{job_dir.rstrip('/')}/hourly"
-        self.schema = "window_start timestamp, lines long, invalid_json long, null_id long, files long"
-
-    def path(self, n: int) -> str:
-        return f"{self.base}/v{n:06d}"
-
-    def bootstrap(self) -> None:
-        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path(0))
-
-    def apply_batch(self, updates: DataFrame, epoch: int) -> None:
-        prev = self.spark.read.parquet(self.path(epoch))
-        kept = prev.join(updates.select("window_start"), "window_start", "left_anti")
-        kept.unionByName(updates).write.mode("overwrite").parquet(self.path(epoch + 1))
+def streaming_daily_registrations(spark: SparkSession, folder: str, max_files: int | None = None, job_dir: str | None = None) -> DataFrame:
+    """Newly seen vehicles per registration date and region over the landed-line stream.
 
-    def latest(self) -> DataFrame:
-        versions = [int(d[1:]) for d in storage.list_dirs(self.spark, self.base) if storage.is_committed(self.spark, f"{self.base}/{d}")]
-        return self.spark.read.parquet(self.path(max(versions)))
+    The earliest line of each id (by landed_at, then line_id) lives in the state store, so later versions never
+    move a vehicle and a late earlier line does.
+    """
+    job = job_dir or storage.new_job_dir(spark, "streaming_daily_registrations")
+    lines_schema = read_table(spark, folder, "vehicle_lines").schema
+    stream = line_stream(spark, table_path(folder, "vehicle_lines"), lines_schema, max_files)
+    flat = flatten_lines(stream, keep=["line_id", "landed_at"]).where(F.col(KEY).isNotNull())
+    sighting = F.struct(_stamp().alias("stamp"), F.col("data_pierwszej_rejestracji_w_kraju").alias("reg_date"), "wojewodztwo_kod")
+    updates = _updates(flat.groupBy(KEY).agg(F.min(sighting).alias("first")), job)
+    first = updates.groupBy(KEY).agg(F.min("first").alias("first"))
+    return first.groupBy("first.reg_date", "first.wojewodztwo_kod").agg(F.count("*").alias("new_vehicles"))
 
 
 def streaming_quality_counts(spark: SparkSession, folder: str, max_files: int | None = None, job_dir: str | None = None) -> DataFrame:
     """Hourly tumbling-window counts of landed lines, invalid lines, missing ids and files.
 
-    Update mode emits each changed window as lines arrive; no watermark is set because
-    late lines must still count in their own window (state is one row per hour).
+    The stream counts per hour and file, so its state is a row of numbers for each. No watermark is set, because
+    late lines must still count in their own window. Counts only grow: the greatest is the latest.
     """
     job = job_dir or storage.new_job_dir(spark, "streaming_quality_counts")
-    table = WindowTable(spark, job)
-    table.bootstrap()
     lines_schema = read_table(spark, folder, "vehicle_lines").schema
     stream = line_stream(spark, table_path(folder, "vehicle_lines"), lines_schema, max_files)
-    valid = is_json_object(F.col("line"))
-    parsed = flatten_lines(stream, keep=["landed_at", "batch_id", "line"]).withColumn("_valid", valid)
-    hourly = parsed.groupBy(F.window(F.col("landed_at"), "1 hour").alias("w")).agg(
+    checked = with_id(stream.select("landed_at", "batch_id", "line")).withColumn("_valid", is_json_object(F.col("line")))
+    counts = checked.groupBy(F.window("landed_at", "1 hour").alias("w"), "batch_id").agg(
         F.count("*").alias("lines"),
-        F.sum(F.when(~F.col("_valid"), 1).otherwise(0)).cast("long").alias("invalid_json"),
-        F.sum(F.when(F.col("_valid") & F.col(KEY).isNull(), 1).otherwise(0)).cast("long").alias("null_id"),
-        F.size(F.collect_set("batch_id")).cast("long").alias("files"),
+        F.count_if(~F.col("_valid")).alias("invalid_json"),
+        F.count_if(F.col("_valid") & F.col(KEY).isNull()).alias("null_id"),
     )
-    updates = hourly.select(F.col("w.start").cast("timestamp").alias("window_start"), "lines", "invalid_json", "null_id", "files")
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(table.apply_batch)
-        .option("checkpointLocation", f"{job}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table.latest()
-
-
-ship_by_value(__name__)
+    names = ["lines", "invalid_json", "null_id"]
+    updates = _updates(counts.select(F.col("w.start").cast("timestamp").alias("window_start"), "batch_id", *names), job)
+    latest = updates.groupBy("window_start", "batch_id").agg(*[F.max(n).alias(n) for n in names])
+    return latest.groupBy("window_start").agg(*[F.sum(n).alias(n) for n in names], F.count("batch_id").alias("files"))
