@@ -6,11 +6,12 @@ run over already-aggregated rows (per year, per make), never over vehicles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetline.functions.text import make_name, valid_production_year
-from fleetline.operators.merge import join_null_safe
 from fleetline.sources.tables import read_table
 
 ELECTRIC = "ENERGIA ELEKTRYCZNA"
@@ -156,48 +157,33 @@ def trailer_capacity_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_snapshot_by_year_end(spark: SparkSession, folder: str, first_year: int = 1990, last_year: int = 2025) -> DataFrame:
     """Fleet per vehicle kind at each year end, with that year's registrations and deregistrations.
 
-    Each vehicle becomes +1 at its registration year and -1 after its deregistration
-    year (counted per kind and year), and a running sum over years gives the active
-    fleet, so the number of register scans doesn't depend on the number of years.
+    One scan counts vehicles per kind, registration year and deregistration year; everything else
+    comes from those counts, whose number depends on the years and kinds, not on the fleet.
     """
-    reg = _register(spark, folder)
-    first = F.col("data_pierwszej_rejestracji_w_kraju")
-    dereg = F.col("data_wyrejestrowania_pojazdu")
-    # a vehicle is active at the end of year Y when first <= Y-12-31 and (dereg null or dereg > Y-12-31):
-    # it joins in year(first) and leaves in year(dereg) (deregistered on or before that year end)
-    # active at the end of year Y <=> year(first) <= Y < year(dereg); a vehicle deregistered
-    # in an earlier year than it was registered is never active and adds no event
-    live = first.isNotNull() & (dereg.isNull() | (F.year(dereg) >= F.year(first)))
-    events = reg.where(live).select(
+    first = F.year("data_pierwszej_rejestracji_w_kraju")
+    dereg = F.year("data_wyrejestrowania_pojazdu")
+    counts = _register(spark, folder).groupBy("rodzaj_pojazdu", first.alias("first"), dereg.alias("dereg")).agg(F.count("*").alias("n"))
+    # active at the end of year Y <=> first <= Y < dereg; a vehicle deregistered in an
+    # earlier year than it was registered is never active
+    live = F.when(F.col("first").isNotNull() & (F.col("dereg").isNull() | (F.col("dereg") >= F.col("first"))), F.col("n")).otherwise(0)
+    none = F.lit(0).cast("long")
+    joined = F.struct(F.col("first").alias("year"), live.alias("change"), F.col("n").alias("registered"), none.alias("deregistered"))
+    left = F.struct(F.col("dereg").alias("year"), (-live).alias("change"), none.alias("registered"), F.col("n").alias("deregistered"))
+    events = counts.select("rodzaj_pojazdu", F.explode(F.array(joined, left)).alias("e")).where("e.year is not null")
+    by_year = events.groupBy("rodzaj_pojazdu", "e.year").agg(*[F.sum(f"e.{c}").alias(c) for c in ("change", "registered", "deregistered")])
+    # a kind has one entry per calendar year at most
+    kinds = by_year.groupBy("rodzaj_pojazdu").agg(F.collect_list(F.struct("year", "change", "registered", "deregistered")).alias("entries"))
+    grid = kinds.select("rodzaj_pojazdu", "entries", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
+
+    def total(name: str, counted: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("entries", counted), none, lambda n, e: n + e[name])
+
+    out = grid.select(
+        F.col("year").cast("int").alias("year"),
         "rodzaj_pojazdu",
-        F.explode(
-            F.array(
-                F.struct(F.year(first).alias("year"), F.lit(1).alias("delta")),
-                F.struct(F.year(dereg).alias("year"), F.lit(-1).alias("delta")),
-            )
-        ).alias("e"),
-    ).where(F.col("e.year").isNotNull())
-    deltas = events.groupBy("rodzaj_pojazdu", F.col("e.year").alias("year")).agg(F.sum("e.delta").alias("delta"))
-    registered = reg.where(first.isNotNull()).groupBy("rodzaj_pojazdu", F.year(first).alias("year")).agg(F.count("*").alias("registered_in_year"))
-    deregistered = reg.where(dereg.isNotNull()).groupBy("rodzaj_pojazdu", F.year(dereg).alias("year")).agg(F.count("*").alias("deregistered_in_year"))
-    kinds = reg.select("rodzaj_pojazdu").distinct()
-    years = kinds.select("rodzaj_pojazdu", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
-    # carry the deltas of years before the first reported year into it
-    early = deltas.where(F.col("year") < first_year).groupBy("rodzaj_pojazdu").agg(F.sum("delta").alias("base"))
-    grid = join_null_safe(join_null_safe(years, deltas, ["rodzaj_pojazdu", "year"], "left"), early, ["rodzaj_pojazdu"], "left")
-    running = Window.partitionBy("rodzaj_pojazdu").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    active = grid.select(
-        "rodzaj_pojazdu", "year", (F.coalesce("base", F.lit(0)) + F.sum(F.coalesce("delta", F.lit(0))).over(running)).cast("long").alias("active")
-    )
-    out = (
-        join_null_safe(join_null_safe(active, registered, ["rodzaj_pojazdu", "year"], "left"), deregistered, ["rodzaj_pojazdu", "year"], "left")
-        .select(
-            F.col("year").cast("int").alias("year"),
-            "rodzaj_pojazdu",
-            "active",
-            F.coalesce("registered_in_year", F.lit(0)).cast("long").alias("registered_in_year"),
-            F.coalesce("deregistered_in_year", F.lit(0)).cast("long").alias("deregistered_in_year"),
-        )
+        total("change", lambda e: e["year"] <= F.col("year")).alias("active"),
+        total("registered", lambda e: e["year"] == F.col("year")).alias("registered_in_year"),
+        total("deregistered", lambda e: e["year"] == F.col("year")).alias("deregistered_in_year"),
     )
     return out.where((F.col("active") > 0) | (F.col("registered_in_year") > 0) | (F.col("deregistered_in_year") > 0))
 

@@ -61,3 +61,7 @@ def test_typed_flatten_and_reports_run_without_python(spark, tables):
 def test_report_projection_is_pruned(spark, tables):
     p = plan(reports.trailer_capacity_by_region(spark, str(tables / "sf0.001")))
     assert "ReadSchema: struct<rodzaj_pojazdu:string,dopuszczalna_ladownosc:int,liczba_osi:int,data_wyrejestrowania_pojazdu:date,wojewodztwo_kod:string>" in p
+
+
+def test_year_end_snapshot_scans_the_register_once(spark, tables):
+    assert plan(reports.fleet_snapshot_by_year_end(spark, str(tables / "sf0.001"))).count("FileScan parquet") == 1
