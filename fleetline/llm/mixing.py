@@ -82,12 +82,15 @@ def mix(docs: DataFrame, levels: list[Column], weights: list[Weights], tokens: C
     level are a group of their own; equal rows are taken alike. An empty table gives an empty one.
     """
     columns = [c for c in docs.columns if c not in ("n_tokens", "epochs")]
+    extra = max(docs.columns, key=len) + "_"  # a name that no column has
     names = [f"_level{i}" for i in range(len(levels))]
     leaf = F.struct(*[level.cast("string").alias(n) for level, n in zip(levels, names)])
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(PLACES)).cast("int")
-    placed = docs.select(F.struct(*columns).alias("_row"), F.to_json(leaf, {"ignoreNullFields": "false"}).alias("_leaf"), leaf.alias("_path"), place.alias("_place"), tokens.cast("long").alias("_tokens"))
+    order = F.xxhash64(F.lit(seed), F.lit("order"), F.col(id_col))
+    keys = [F.to_json(leaf, {"ignoreNullFields": "false"}).alias("_leaf"), place.alias("_place")]
+    counted = docs.select(*keys, leaf.alias("_path"), tokens.cast("long").alias("_tokens")).groupBy("_leaf", "_path", "_place")
     # one row a leaf and place: the size of the tree, not of the corpus
-    places = staged(placed.where("_tokens > 0").groupBy("_leaf", "_path", "_place").agg(F.sum("_tokens").alias("held")), "mixture")
+    places = staged(counted.agg(F.sum("_tokens").alias("held")).where("held > 0"), "mixture")
     leaves = places.groupBy("_leaf", "_path").agg(F.sum("held").alias("held")).collect()
     held = {tuple(r._path): float(r.held) for r in leaves}
     given = budget({path: n * max_epochs for path, n in held.items()}, weights, sum(held.values()) if total is None else float(total))
@@ -97,14 +100,19 @@ def mix(docs: DataFrame, levels: list[Column], weights: list[Weights], tokens: C
     up_to = Window.partitionBy("_leaf").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     before = places.withColumn("before", F.coalesce(F.sum("held").over(up_to), F.lit(0)))
     cut = before.join(plans, "_leaf").where("before <= rest and rest < before + held").select("_leaf", "whole", "rest", "before", F.col("_place").alias("cut"))
-    # a row for each leaf, all of which the budget holds already
-    planned = placed.join(F.broadcast(cut), "_leaf")
-    clear = planned.where("_place <> cut").withColumn("epochs", F.col("whole") + (F.col("_place") < F.col("cut")).cast("int"))
-    # only rows of that one place are put in order
-    order = Window.partitionBy("_leaf").orderBy(F.xxhash64(F.lit(seed), F.lit("order"), F.col(f"_row.{id_col}")), F.col(f"_row.{id_col}"))
-    edge = planned.where("_place = cut").withColumn("epochs", F.col("whole") + (F.col("before") + F.sum("_tokens").over(order) <= F.col("rest")).cast("int"))
-    taken = clear.unionByName(edge).where("_tokens > 0 and epochs > 0")
-    return taken.select("_row.*", F.col("_tokens").alias("n_tokens"), "epochs")
+    # ``cut`` has a row for each leaf, all of which the budget holds already: small enough to broadcast
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), *keys, order.alias("_order"))
+    # the last row of that place that fits: only rows of that one place are put in order, as numbers without their texts
+    edge = rows.join(F.broadcast(cut), "_leaf").where("_place = cut").select("_row.*", F.struct("_leaf", "_order", F.expr("rest - before").alias("room")).alias(extra))
+    numbers = edge.select(f"{extra}.*", tokens.cast("long").alias("_tokens"))
+    summed = numbers.withColumn("sum", F.sum("_tokens").over(Window.partitionBy("_leaf").orderBy("_order")))
+    last = summed.where("sum <= room").groupBy("_leaf").agg(F.max("_order").alias("last"))
+    ends = staged(cut.join(last, "_leaf", "left"), "mixture-ends")
+    inside = (F.col("_place") < F.col("cut")) | ((F.col("_place") == F.col("cut")) & F.coalesce(F.col("_order") <= F.col("last"), F.lit(False)))
+    taken = rows.join(F.broadcast(ends), "_leaf").withColumn("epochs", F.col("whole") + inside.cast("int")).where("epochs > 0")
+    # exploding leaves out rows without tokens and, unlike a filter, counts a text once
+    held_tokens = F.explode(F.filter(F.array(tokens.cast("long")), lambda n: n > 0))
+    return taken.select("_row.*", F.col("epochs").alias(extra)).select(*columns, held_tokens.alias("n_tokens"), F.col(extra).alias("epochs"))
 
 
 #: The mixture for training: long texts are favoured, then languages, and sources of a language count alike.
