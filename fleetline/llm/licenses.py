@@ -3,7 +3,8 @@
 Text is reduced to lower-case words, so wrapping, case and punctuation don't matter. A template of
 b bigrams can only reach the threshold t in a text with at least b * t / (2 - t) bigrams of its own
 among them; templates outside that bound are skipped, and few texts have any left. A licence is
-found anywhere in a text, as the window of the template's length with the highest coefficient.
+found anywhere in a text, with words left out or added: every window that begins and ends with a
+bigram of the template counts, up to (2 - t) / t times the template's length.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,8 @@ from fleetline.llm.contamination import words_of
 from fleetline.llm.license_templates import TEMPLATES
 
 THRESHOLD = 0.8
+#: Cells of windows compared at a time, which bounds memory.
+_CELLS = 1 << 20
 
 _LICENSES = "array<struct<license:string,start:int,end:int,score:double>>"
 
@@ -58,40 +62,57 @@ class TemplateIndex:
         shared = self.grams[place] == own[at]
         at, place = at[shared], place[shared]
         least = self.sizes * self.threshold / (2 - self.threshold)
-        found = []
-        for t in np.flatnonzero(self.holds[place].sum(axis=0) >= least):
-            found += self._windows(own, at[self.holds[place, t]], int(t), float(least[t]))
-        out: list[dict] = []
-        for score, length, start, t in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
-            if all(start >= o["end"] or start + length <= o["start"] for o in out):
-                out.append({"license": self.names[t], "start": start, "end": start + length, "score": score})
+        likely = np.flatnonzero(self.holds[np.unique(place)].sum(axis=0) >= least - 1e-9)
+        if not len(likely):
+            return []
+        before = _last_places(words)
+        found = np.concatenate([self._windows(before, at[self.holds[place, t]], int(t), float(least[t])) for t in likely], axis=1)
+        score, start, end, t = found
+        usual = np.array(self.lengths)[t.astype(np.int64)]
+        order = np.lexsort((t, start, np.abs(end - start - usual), -np.minimum(end - start, usual), -score))
+        taken, out = bytearray(len(words)), []
+        for value, first, last, which in found[:, order].T.tolist():
+            first, last = int(first), int(last)
+            if taken.find(1, first, last) < 0:
+                taken[first:last] = b"\1" * (last - first)
+                out.append({"license": self.names[int(which)], "start": first, "end": last, "score": value})
         return sorted(out, key=lambda o: o["start"])
 
-    def _windows(self, own: np.ndarray, hits: np.ndarray, t: int, least: float) -> list[tuple[float, int, int, int]]:
-        """Windows of the template's length that begin at one of its bigrams and reach the threshold."""
-        width = self.lengths[t] - 1
-        inside = np.searchsorted(hits, hits + width) - np.arange(len(hits))
-        out, after = [], -1
-        for i in np.flatnonzero(inside >= least).tolist():
-            start = int(hits[i])
-            if start < after:
-                continue
-            end = int(hits[i + inside[i] - 1]) + 1
-            bigrams = np.unique(own[start : start + width])
-            alien = np.count_nonzero(own[start : start + width] == 0) - 1 if bigrams[0] == 0 else 0
-            common = np.isin(bigrams, self.grams[self.holds[:, t]]).sum()
-            score = 2 * common / (len(bigrams) + alien + self.sizes[t])
-            if score >= self.threshold:
-                out.append((float(score), end - start + 1, start, t))
-                after = end if score == 1 else start + 1
-        return out
+    def _windows(self, before: np.ndarray, hits: np.ndarray, t: int, least: float) -> np.ndarray:
+        """Score, start, end and template of all windows that begin and end at a hit and reach the threshold."""
+        width = min(int((self.lengths[t] - 1) * (2 - self.threshold) / self.threshold + 1e-9), len(before))
+        starts = hits[np.searchsorted(hits, hits + width) - np.arange(len(hits)) >= least - 1e-9]
+        hit = np.zeros(len(before) + width, dtype=bool)
+        hit[hits] = True
+        hit = sliding_window_view(hit, width)
+        before = sliding_window_view(np.append(before, np.full(width, len(before))), width)
+        out = [np.zeros((4, 0))]
+        for part in np.array_split(starts, len(starts) * width // _CELLS + 1):
+            new = before[part] < part[:, None]
+            common = np.cumsum(new & hit[part], axis=1, dtype=np.int32)
+            score = 2 * common / (np.cumsum(new, axis=1, dtype=np.int32) + self.sizes[t])
+            row, last = np.nonzero(hit[part] & (score >= self.threshold))
+            out.append(np.stack([score[row, last], part[row], part[row] + last + 2, np.full(len(row), t)]))
+        return np.concatenate(out, axis=1)
+
+
+def _last_places(words: list[bytes]) -> np.ndarray:
+    """For each bigram of a text, where it last stood before; -1 if it is new."""
+    numbers: dict[bytes, int] = {}
+    ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.int64)
+    pairs = ids[:-1] * len(numbers) + ids[1:]
+    order = np.argsort(pairs, kind="stable")
+    again = pairs[order[1:]] == pairs[order[:-1]]
+    before = np.full(len(pairs), -1)
+    before[order[1:][again]] = order[:-1][again]
+    return before
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """All columns of ``docs`` with ``licenses`` (replaced if there): the licences in its text by place.
 
     Each has ``license``, ``start`` and ``end`` (words, end exclusive) and ``score``, the Dice coefficient, at least
-    ``threshold``. Of passages that overlap the best counts, then the longest, then the first. Null and empty texts hold none.
+    ``threshold``. Of passages that overlap the best counts, then the one with most of a template's length, then the first. Null and empty texts hold none.
     """
     columns = [c for c in docs.columns if c != "licenses"]
     at = columns.index(text_col)

@@ -30,6 +30,36 @@ def test_changed_texts_score_as_a_whole_comparison():
     assert index.scan(" ".join(words[::2])) == []
 
 
+def best_window(text, template, threshold=0.8):
+    """The highest coefficient of any passage up to the length at which a template can reach the threshold."""
+    words, grams = words_of(text), set(zip(words_of(template), words_of(template)[1:]))
+    best, most = 0.0, int((len(words_of(template)) - 1) * (2 - threshold) / threshold + 1e-9)
+    for start in range(len(words) - 1):
+        seen = set()
+        for end in range(start + 1, min(start + most, len(words) - 1) + 1):
+            seen.add((words[end - 1], words[end]))
+            best = max(best, 2 * len(seen & grams) / (len(seen) + len(grams)))
+    return best
+
+
+def test_words_left_out_or_added():
+    index, code = TemplateIndex(TEMPLATES, 0.8), " import os def main return os name " * 30
+    for name in ("MIT", "ISC", "BSD-3-Clause"):
+        template = dict(reversed(TEMPLATES))[name]
+        words = template.split()
+        n = len(words)
+        for share in (0.1, 0.25, 0.3, 0.5):
+            block = int(n * share)
+            added = [f"extra{i}" for i in range(block)]
+            for changed in (words[: n // 3] + words[n // 3 + block :], words[: n // 2] + added + words[n // 2 :]):
+                text = "Copyright 2020 A. Person " + " ".join(changed) + code
+                best = best_window(text, template)
+                alone = TemplateIndex([(name, template)], 0.8).scan(text)
+                assert [f["score"] for f in alone] == ([best] if best >= 0.8 else []), (name, share)
+                if best >= 0.8:
+                    assert max(index.scan(text), key=lambda f: f["score"])["score"] >= best
+
+
 def test_documents(spark, tables):
     folder = str(tables / "sf0.01")
     notices = {"Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "GNU General Public License, version 3.": "GPL-3.0"}
