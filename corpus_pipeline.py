@@ -11,20 +11,28 @@ from pyspark.sql import functions as F
 
 from fleetline.llm.batches import staged
 from fleetline.llm.contamination import remove_contaminated
-from fleetline.llm.language_id import UNKNOWN, fit_languages, identify
+from fleetline.llm.language_id import fit_languages, identify, language_ranges
 from fleetline.llm.mixing import mix_documents
 from fleetline.llm.pii import mask_personal_data
 from fleetline.llm.simhash import keep_representatives
 
-#: A text whose likeliest language is no likelier than this is in none of the known ones.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A text whose likeliest language is at least this likely has that language, whatever its label says.
+SURE_LANGUAGE_SCORE = 0.9999
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language; the language of those that had none given is filled in."""
-    scored = identify(docs, fit_languages(docs))
-    kept = scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop texts that are in none of the languages the labelled ones are in, and set right missing and wrong labels.
+
+    Without any labelled text there is nothing to judge by, so all are kept.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    ranges = F.create_map(*[F.lit(x) for item in language_ranges(docs, model).items() for x in item])
+    scored = identify(docs, model, astray_col="astray")
+    kept = scored.where(F.col("astray") <= ranges[F.col("lang_pred")])
+    right = F.when(F.col("lang").isNull() | (F.col("score") >= SURE_LANGUAGE_SCORE), F.col("lang_pred")).otherwise(F.col("lang"))
+    return kept.withColumn("lang", right).select(*docs.columns)
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from fleetline.llm.batches import slices, texts_of
 BITS = 14
 BUCKETS = 1 << BITS
 UNKNOWN = "und"
+#: A text of so many n-grams, about a line, counts by 0.7 when its fit is judged; shorter ones by less.
+FEW_NGRAMS = 200
 _LETTER = re.compile(r"[^\W\d_]")
 _letters: list[np.ndarray] = []
 
@@ -56,22 +58,36 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass
 class LanguageModel:
-    """``weights[bucket]`` holds each language's log-probability; the last row, for gaps, is zero."""
+    """``weights[bucket]`` holds each language's log-probability; the last row, for gaps, is zero.
+
+    ``usual`` and ``spread`` are the mean and deviation of the log-probability of a language's own n-grams.
+    """
 
     languages: list[str]
     prior: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
-    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: list[str]) -> tuple[list[str], list[float], list[float]]:
+        """The likeliest language of each text, its posterior, and how far the text strays from that language.
+
+        The posterior only compares the learned languages. Straying tells whether a text is in any of them: how much
+        less likely its n-grams are on average than usual for the language, with less weight if there are few.
+        """
         if not self.languages or not texts:
-            return [UNKNOWN] * len(texts), [0.0] * len(texts)
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         two, three, starts = ngram_buckets(texts)
         logs = np.add.reduceat(self.weights[two] + self.weights[three], starts, axis=0, dtype=np.float64) + self.prior
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         best = odds.argmax(axis=1)
         score = 1.0 / odds.sum(axis=1)
+        grams = np.add.reduceat((two < BUCKETS) + (three < BUCKETS).astype(np.int64), starts)
+        fit = (logs - self.prior)[np.arange(len(best)), best] / np.maximum(grams, 1)
+        astray = (self.usual[best] - fit) * np.sqrt(grams / (grams + FEW_NGRAMS))
         known = [bool(_LETTER.search(t)) for t in texts]
-        return [self.languages[i] if k else UNKNOWN for i, k in zip(best, known)], [float(s) if k else 0.0 for s, k in zip(score, known)]
+        kept = lambda values: [float(v) if k else 0.0 for v, k in zip(values, known)]
+        return [self.languages[i] if k else UNKNOWN for i, k in zip(best, known)], kept(score), kept(astray)
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", smoothing: float = 0.5) -> LanguageModel:
@@ -97,29 +113,46 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     counts[summed["bucket"].to_numpy(), summed["lang"].to_numpy()] += summed["n"].to_numpy()
     weights = np.vstack([np.log(counts / counts.sum(axis=0)), np.zeros((1, len(languages)))]).astype(np.float32)
     prior = np.log(np.array([priors[name] for name in languages], dtype=float) / max(1, sum(priors.values())))
-    return LanguageModel(languages, prior, weights)
+    share = np.exp(weights[:-1].astype(np.float64))
+    usual = (share * weights[:-1]).sum(axis=0)
+    spread = np.sqrt((share * (weights[:-1] - usual) ** 2).sum(axis=0))
+    return LanguageModel(languages, prior, weights, usual, spread)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", astray_col: str | None = None) -> DataFrame:
     """All columns of ``docs`` with ``lang_pred`` and ``score``, the posterior of that language (replaced if there).
 
     Texts that are null or hold no letter get ``und`` and 0, as does every text if the model has learned no language.
+    ``astray_col`` names a further column for how far each text strays from its language.
     """
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    new = ["lang_pred", "score", *([astray_col] if astray_col else [])]
+    columns = [c for c in docs.columns if c not in new]
     at = columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
-            lang, odds = model.predict([t or "" for t in part.column(at).to_pylist()])
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lang, pa.string()), pa.array(odds, pa.float64())], [*columns, "lang_pred", "score"])
+            lang, *numbers = model.predict([t or "" for t in part.column(at).to_pylist()])
+            found = [pa.array(lang, pa.string()), *[pa.array(n, pa.float64()) for n in numbers]]
+            yield pa.RecordBatch.from_arrays([*part.columns, *found[: len(new)]], [*columns, *new])
 
     kept = docs.select(*columns)
-    schema = kept.withColumn("lang_pred", F.lit("").cast("string")).withColumn("score", F.lit(0.0)).schema
+    schema = kept.select("*", F.lit("").cast("string").alias(new[0]), *[F.lit(0.0).alias(name) for name in new[1:]]).schema
     for field in schema:
         field.nullable = True
     return kept.mapInArrow(score, schema)
 
 
+def language_ranges(labelled: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+    """How far a text of each language may stray from it: a quarter more than all but a thousandth of its labelled texts do.
+
+    The few left out may be mislabelled. Where texts are few or all alike, the spread of single n-grams is the range.
+    """
+    own = identify(labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")), model, astray_col="astray")
+    seen = own.where(F.col("lang") == F.col("lang_pred")).groupBy("lang").agg(F.percentile_approx("astray", 0.999, 10_000).alias("most"))
+    most = {r.lang: r.most for r in seen.collect()}
+    return {name: max(1.25 * most.get(name, 0.0), float(s)) for name, s in zip(model.languages, model.spread)}
+
+
 def held_out(key: Column) -> Column:
     """A third of all rows, by a checksum of their key, that no model here learns from."""
     return F.crc32(key.cast("string").cast("binary")) % 3 == 1
