@@ -55,9 +55,15 @@ def tree_bins(train: DataFrame, categorical: list[str]) -> int:
 # ---------------------------------------------------------------- CO2
 
 
+# How the names of fuels that are burnt, and so emit CO2, begin.
+COMBUSTION_FUELS = ("BENZYNA", "OLEJ", "GAZ", "MIESZANKA", "BIODIESEL", "ETANOL", "METANOL")
+
+
 def co2_training_set(register: DataFrame) -> DataFrame:
+    """Motor vehicles with a declared CO2; a 0 counts unless the fuel is burnt, where it can't be true."""
     motor = _cast_numeric(motor_vehicles(register), NUMERIC)
-    return motor.where(F.col("poziom_emisji_co2") > 0)
+    burnt = F.coalesce(F.col("rodzaj_paliwa").rlike(f"^({'|'.join(COMBUSTION_FUELS)})"), F.lit(False))
+    return motor.where((F.col("poziom_emisji_co2") > 0) | ((F.col("poziom_emisji_co2") == 0) & ~burnt))
 
 
 def fit_co2_model(train: DataFrame, seed: int = 7) -> PipelineModel:
@@ -78,7 +84,7 @@ def co2_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """
     register = read_table(spark, folder, "vehicle_register")
     motor = _cast_numeric(motor_vehicles(register), NUMERIC)
-    model = fit_co2_model(motor.where(F.col("poziom_emisji_co2") > 0))
+    model = fit_co2_model(co2_training_set(register))
     missing = motor.where(F.col("poziom_emisji_co2").isNull())
     scored = model.transform(missing)
     return scored.select(

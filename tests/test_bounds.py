@@ -120,6 +120,19 @@ def test_co2_model_beats_mean_on_held_out_rows(spark, tables):
     assert result["n"] > 100 and result["rmse"] < 0.8 * result["baseline_rmse"]
 
 
+def test_co2_of_electric_vehicles_is_learned_with_their_zeros(spark, tables):
+    folder = str(tables / "sf0.01")
+    fuel, co2 = F.col("rodzaj_paliwa"), F.col("poziom_emisji_co2")
+    motor = estimates.motor_vehicles(read_table(spark, folder, "vehicle_register"))
+    electric = motor.where(fuel == "ENERGIA ELEKTRYCZNA")
+    learned = estimates.co2_training_set(read_table(spark, folder, "vehicle_register"))
+    assert learned.where(fuel == "ENERGIA ELEKTRYCZNA").count() == electric.where(co2.isNotNull()).count()
+    assert learned.where((fuel == "BENZYNA") & (co2 == 0)).count() == 0 < motor.where((fuel == "BENZYNA") & (co2 == 0)).count()
+    above = electric.where(co2 > 0).agg(F.avg(co2)).first()[0]
+    estimated = estimates.co2_imputation(spark, folder).where(fuel == "ENERGIA ELEKTRYCZNA")
+    assert estimated.agg(F.median("estimated_co2")).first()[0] < above
+
+
 def test_fuel_model_beats_majority_on_held_out_rows(spark, tables):
     register = read_table(spark, str(tables / "sf0.01"), "vehicle_register")
     result = estimates.evaluate_fuel(register)
