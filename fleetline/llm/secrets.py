@@ -1,7 +1,7 @@
 """Secret scans that tell live credentials from copied examples by who else holds them.
 
-Patterns find candidates in each text. A value that only one owner's repositories hold looks live;
-one that many owners share is an example copied from a manual. Ownership is counted over the whole
+Patterns find candidates in each text. A value that only a few repositories of one owner hold looks live;
+one that many owners or many repositories share is an example copied from a manual. Ownership is counted over the whole
 corpus by the value's hash, so no secret is written or shuffled, and a value held everywhere is
 counted in parts before it meets in one place. Built-in SQL functions do all of it.
 """
@@ -38,11 +38,11 @@ def find_secrets(text: Column) -> Column:
     return F.concat(hashed(named, bare), hashed(access, lambda m: m), hashed(digits, lambda m: m), hashed(keys, lambda m: m))
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "repo", owner_col: str = "owner", live_owners: int = 1) -> DataFrame:
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "repo", owner_col: str = "owner", live_owners: int = 1, live_repos: int = 10) -> DataFrame:
     """One row per input row: its id and ``found``, its secrets by place.
 
     Each has ``start``, ``end``, ``kind``, ``repos`` and ``owners`` (distinct holders of its value in all rows) and
-    ``live``: at most ``live_owners`` owners hold it. Named, access and hex secrets are always listed; other long
+    ``live``: at most ``live_owners`` owners and ``live_repos`` repositories hold it. Named, access and hex secrets are always listed; other long
     keys only where they look live and touch none of those. Null texts hold none; null repositories and owners
     aren't counted; repeated rows count once for ownership and are each returned.
     """
@@ -54,7 +54,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     each = scanned.select("row", "repo", "owner", F.explode("spans").alias("s"))
     holders = each.groupBy(F.col("s.value").alias("value")).agg(F.count_distinct("repo").alias("repos"), F.count_distinct("owner").alias("owners"))
     judged = each.select("row", "s", F.col("s.value").alias("value")).join(holders, "value")
-    secret = F.struct("s.start", "s.end", "s.kind", "repos", "owners", (F.col("owners") <= live_owners).alias("live"))
+    secret = F.struct("s.start", "s.end", "s.kind", "repos", "owners", ((F.col("owners") <= live_owners) & (F.col("repos") <= live_repos)).alias("live"))
     kept = judged.select("row", secret.alias("secret")).where("secret.kind <> 3 or secret.live")
     found = kept.groupBy("row").agg(F.array_sort(F.collect_list("secret")).alias("found"))
     out = scanned.select("row", "id").join(found, "row", "left")

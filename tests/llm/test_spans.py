@@ -117,3 +117,11 @@ def test_votes_weigh_loose_spans(spark):
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
     assert masked[1000] == "call us: <PHONE>"
     assert masked[2000] == "order invoice 055 123 4000"
+
+
+def test_values_copied_widely_by_one_owner_are_examples(spark):
+    # Both keys are made up for this test.
+    few, many = "Zk3" + "aB7x" * 9, "Qq1" + "cD9y" * 9
+    rows = [(i, f"see {many}" + f" and {few}" * (i < 3), f"r{i}", "ann") for i in range(20)]
+    got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, repo string, owner string")).collect()
+    assert {r.doc_id: [(s.live, s.repos, s.owners) for s in r.found] for r in got} == {i: [(True, 3, 1)] * (i < 3) for i in range(20)}
