@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetline.functions.shipping import ship_by_value
-from fleetline.llm.batches import slices
+from fleetline.llm.batches import new_name, slices, staged
 
 WINDOW = 13
 BLOCK_BYTES = 32 << 20
@@ -131,20 +131,22 @@ def _search(texts: list[str], earlier: list[dict | None], index: ItemIndex) -> l
     return out
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """All columns of ``docs`` plus ``found``: a struct of ``n_words``, ``spans``, ``items`` and ``longest``.
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW, found_col: str = "found") -> DataFrame:
+    """All columns of ``docs`` plus ``found_col``: a struct of ``n_words``, ``spans``, ``items`` and ``longest``.
 
     ``spans`` are the word ranges (end exclusive) that lie inside a verbatim match with at least ``window``
     consecutive words of an item, or with a whole shorter item. ``items`` are the ids of the items matched, and
     ``longest`` is the longest match in words. Null or wordless texts and items match nothing; an item without
-    an id still marks spans. A column ``found`` already in ``docs`` is replaced.
+    an id still marks spans. A column of that name already in ``docs`` is replaced.
+
+    Each block of items is searched in a job of its own, so a task holds one index at a time.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    columns = [c for c in docs.columns if c != "found"]
+    columns = [c for c in docs.columns if c != found_col]
     at = columns.index(text_col)
-    out = docs.select(*columns).withColumn("found", F.lit(None).cast(_FOUND))
+    out = docs.select(*columns).withColumn(found_col, F.lit(None).cast(_FOUND))
     schema = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in out.schema])
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
@@ -152,11 +154,11 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, text_col):
-                kind = part.schema.field("found").type
-                found = _search([t or "" for t in part.column(at).to_pylist()], part.column("found").to_pylist(), index)
+                kind = part.schema.field(found_col).type
+                found = _search([t or "" for t in part.column(at).to_pylist()], part.column(found_col).to_pylist(), index)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found, kind)], schema=part.schema)
 
-        out = out.mapInArrow(search, schema)
+        out = (staged(out, "benchmark-hits") if block else out).mapInArrow(search, schema)
     return out
 
 
@@ -177,8 +179,10 @@ def contamination(found: DataFrame) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **names) -> DataFrame:
     """``docs`` without the contaminated ones, columns unchanged."""
-    found = find_benchmark_text(docs, benchmark, **names).withColumn("_hit", F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]))
-    return found.where((F.col("_hit") == 0) | (20 * F.col("_hit") < F.col("found.n_words"))).select(*docs.columns)
+    found = new_name(docs)
+    hit = F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    searched = find_benchmark_text(docs, benchmark, found_col=found, **names)
+    return searched.where((hit == 0) | (20 * hit < F.col(f"{found}.n_words"))).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ task, where texts are scored in numpy over the n-grams they hold.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ BUCKETS = 1 << BITS
 UNKNOWN = "und"
 #: A text of so many n-grams, about a line, counts by 0.7 when its fit is judged; shorter ones by less.
 FEW_NGRAMS = 200
-_LETTER = re.compile(r"[^\W\d_]")
 _letters: list[np.ndarray] = []
 
 
@@ -85,7 +83,7 @@ class LanguageModel:
         grams = np.add.reduceat((two < BUCKETS) + (three < BUCKETS).astype(np.int64), starts)
         fit = (logs - self.prior)[np.arange(len(best)), best] / np.maximum(grams, 1)
         astray = (self.usual[best] - fit) * np.sqrt(grams / (grams + FEW_NGRAMS))
-        known = [bool(_LETTER.search(t)) for t in texts]
+        known = [any(map(str.isalpha, t)) for t in texts]
         kept = lambda values: [float(v) if k else 0.0 for v, k in zip(values, known)]
         return [self.languages[i] if k else UNKNOWN for i, k in zip(best, known)], kept(score), kept(astray)
 
@@ -119,13 +117,13 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return LanguageModel(languages, prior, weights, usual, spread)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", astray_col: str | None = None) -> DataFrame:
-    """All columns of ``docs`` with ``lang_pred`` and ``score``, the posterior of that language (replaced if there).
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", astray_col: str | None = None, lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+    """All columns of ``docs`` with ``lang_col`` and ``score_col``, the posterior of that language (replaced if there).
 
     Texts that are null or hold no letter get ``und`` and 0, as does every text if the model has learned no language.
     ``astray_col`` names a further column for how far each text strays from its language.
     """
-    new = ["lang_pred", "score", *([astray_col] if astray_col else [])]
+    new = [lang_col, score_col, *([astray_col] if astray_col else [])]
     columns = [c for c in docs.columns if c not in new]
     at = columns.index(text_col)
 

@@ -94,7 +94,8 @@ def mix(docs: DataFrame, levels: list[Column], weights: list[Weights], tokens: C
     leaves = places.groupBy("_leaf", "_path").agg(F.sum("held").alias("held")).collect()
     held = {tuple(r._path): float(r.held) for r in leaves}
     given = budget({path: n * max_epochs for path, n in held.items()}, weights, sum(held.values()) if total is None else float(total))
-    plan = [(r._leaf, *map(int, divmod(given[tuple(r._path)], r.held))) for r in leaves]
+    # shares are sums of fractions: what they miss of a whole token is rounding
+    plan = [(r._leaf, *map(int, divmod(round(given[tuple(r._path)], 6), r.held))) for r in leaves]
     plans = docs.sparkSession.createDataFrame(plan, "_leaf string, whole int, rest long")
     # the place where a leaf's prefix ends
     up_to = Window.partitionBy("_leaf").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)

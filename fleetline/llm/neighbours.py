@@ -119,13 +119,13 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` of each query's ``k`` nearest by inner product, its own id left out.
 
     Codes are learned from at most ``sample_rows`` rows; every row is indexed. Vectors that are null, zero, of another
-    length than most, or hold null or non-finite components take no part, nor do null ids. A query finds
+    length than most, or hold null or non-finite components take no part, nor do null ids; repeated rows count once. A query finds
     fewer than ``k`` rows only where there are no more. No usable row gives an empty table.
     """
 
     def clean(df: DataFrame) -> DataFrame:
         chosen = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-        return chosen.where(F.col("id").isNotNull() & usable(F.col("v")))
+        return chosen.where(F.col("id").isNotNull() & usable(F.col("v"))).distinct()
 
     base, asked = clean(rows), clean(queries)
     empty = "query_id long, rank int, id long, score double"

@@ -29,7 +29,7 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Spelled-out addresses and numbers without a country code: proposed, and kept only if the classifier agrees.
-_LOOSE_EMAIL = rf"(?<!{_LOCAL}){_LOCAL}++\x20?[(\[](?i:at)[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[](?i:dot)[)\]])\x20?[A-Za-z0-9-]++)+"
+_LOOSE_EMAIL = rf"(?<!{_LOCAL}){_LOCAL}++\x20?[(\[](?i:at)[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[](?i:dot)[)\]])\x20?[A-Za-z0-9-]++)++"
 _LOOSE_PHONE = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 
 #: What each kind is known by: address endings, issuers' first digits, country codes; and ranges no person has.

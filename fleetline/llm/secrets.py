@@ -53,6 +53,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     scanned = staged(spans.withColumn("spans", own).withColumn("row", F.monotonically_increasing_id()), "secrets")
     each = scanned.select("row", "repo", "owner", F.explode("spans").alias("s"))
     holders = each.groupBy(F.col("s.value").alias("value")).agg(F.count_distinct("repo").alias("repos"), F.count_distinct("owner").alias("owners"))
+    # read back from storage, so that adaptive execution may split the join at a value that very many texts hold
+    holders = staged(holders, "secret-holders")
     judged = each.select("row", "s", F.col("s.value").alias("value")).join(holders, "value")
     secret = F.struct("s.start", "s.end", "s.kind", "repos", "owners", ((F.col("owners") <= live_owners) & (F.col("repos") <= live_repos)).alias("live"))
     kept = judged.select("row", secret.alias("secret")).where("secret.kind <> 3 or secret.live")

@@ -117,7 +117,8 @@ def _grouped(hashed: DataFrame, radius: int) -> DataFrame:
     distinct = hashed.groupBy("fp").agg(F.min("id").alias("least"))
     parts = connected_components(link_fingerprints(distinct.select("fp"), radius))
     roots = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    names = roots.groupBy("root").agg(F.min("least").alias("component_id"))
+    # read back from storage, so that adaptive execution may split the join at a very large component
+    names = staged(roots.groupBy("root").agg(F.min("least").alias("component_id")), "simhash-names")
     return roots.join(names, "root").select("fp", "root", "component_id")
 
 

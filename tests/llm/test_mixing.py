@@ -60,3 +60,8 @@ def test_odd_rows(spark):
     got = mix(docs, [F.col("source")], [1.0], word_count(F.col("text")), max_epochs=1)
     assert sorted((r.doc_id or 0, r.n_tokens, r.epochs) for r in got.collect()) == [(0, 3, 1), (3, 2, 1), (3, 2, 1)]
     assert mix(docs.limit(0), [F.col("source")], [1.0], word_count(F.col("text"))).collect() == []
+
+
+def test_a_leaf_that_gets_everything_gives_every_row(spark):
+    rows = spark.createDataFrame([(i, "one two three " * 9) for i in range(3)], "doc_id long, text string")
+    assert mix(rows, [F.lit("only")], [0.05], word_count(F.col("text"))).count() == 3

@@ -55,3 +55,14 @@ def test_odd_rows(spark):
     assert sorted((r.query_id, r["rank"], r.id, r.score) for r in got) == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]
     assert nearest(docs.where("vec_id > 2 and vec_id < 7"), docs).collect() == []
     assert nearest(docs, docs.limit(0)).collect() == []
+
+
+def test_repeated_rows_push_nothing_out(spark):
+    rng = np.random.default_rng(8)
+    vectors = {i: rng.standard_normal(16) for i in range(300)}
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()] * 3, "vec_id long, embedding array<double>")
+    got = nearest(rows, rows.where("vec_id % 50 = 0")).collect()
+    for query in range(0, 300, 50):
+        own = [r.id for r in sorted((r for r in got if r.query_id == query), key=lambda r: r["rank"])]
+        assert len(own) == len(set(own)) == 20
+        assert len(set(own) & set(exact(vectors, query, 20)[0])) >= 18

@@ -68,7 +68,7 @@ def run(spark, tmp_path, query, rules, texts):
 @pytest.mark.parametrize("query, rules, parts", [(document_secrets, SECRETS, SECRET_PARTS), (document_personal_data, PERSONAL, PERSONAL_PARTS)])
 def test_noise(spark, tmp_path, query, rules, parts):
     many = " ".join(["joe@mail.com token=abcdef12 4111111111111111 +1 555 123 4567;"] * 700)
-    run(spark, tmp_path, query, rules, [None, "", many, "1" * 30_000, "a" * 30_000, "1 " * 20_000, *noisy(1, parts)])
+    run(spark, tmp_path, query, rules, [None, "", many, "1" * 30_000, "a" * 30_000, "1 " * 20_000, "x (at) a" + ".b" * 200_000, *noisy(1, parts)])
 
 
 @pytest.mark.parametrize("query, rules", [(document_secrets, SECRETS), (document_personal_data, PERSONAL)])
