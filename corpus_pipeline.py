@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm.batches import staged
+from fleetline.llm.batches import new_name, staged
 from fleetline.llm.contamination import remove_contaminated
 from fleetline.llm.language_id import fit_languages, identify, language_ranges
 from fleetline.llm.mixing import mix_documents
@@ -29,9 +29,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not model.languages:
         return docs
     ranges = F.create_map(*[F.lit(x) for item in language_ranges(docs, model).items() for x in item])
-    scored = identify(docs, model, astray_col="astray")
-    kept = scored.where(F.col("astray") <= ranges[F.col("lang_pred")])
-    right = F.when(F.col("lang").isNull() | (F.col("score") >= SURE_LANGUAGE_SCORE), F.col("lang_pred")).otherwise(F.col("lang"))
+    likeliest, score, astray = (new_name(docs, name) for name in ("lang_pred", "score", "astray"))
+    scored = identify(docs, model, astray_col=astray, lang_col=likeliest, score_col=score)
+    kept = scored.where(F.col(astray) <= ranges[F.col(likeliest)])
+    right = F.when(F.col("lang").isNull() | (F.col(score) >= SURE_LANGUAGE_SCORE), F.col(likeliest)).otherwise(F.col("lang"))
     return kept.withColumn("lang", right).select(*docs.columns)
 
 
