@@ -16,8 +16,11 @@ applies them field by field (a rejected value becomes null, its siblings survive
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetline.schemas import VEHICLE_FIELDS, raw_vehicle_schema
 
@@ -35,10 +38,12 @@ def is_json_object(line: Column) -> Column:
     """True when the text is one JSON object and nothing else, false otherwise (never null).
 
     The JSON functions stop at the end of the first value, so the text is read as a value
-    inside an object of our own: anything after it then breaks that object or adds keys.
+    inside an object of our own: anything after it then breaks that object or adds keys. The
+    last key is a hash of the text, so no text can close the object itself.
     """
-    around = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit(',"end":0}')))
-    return F.coalesce(line.rlike(r"\A\s*\{") & (around == F.array(F.lit("line"), F.lit("end"))), F.lit(False))
+    end = F.xxhash64(line).cast("string")
+    around = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit(',"'), end, F.lit('":0}')))
+    return F.coalesce(line.rlike(r"\A\s*\{") & (around == F.array(F.lit("line"), end)), F.lit(False))
 
 
 def parse_record(line: Column, all_text: bool = False, checked: bool = False) -> Column:
@@ -71,29 +76,38 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def written_text_sql(value: str, line: str, path: str) -> str:
-    """SQL text of a string field as the raw ``line`` has it.
+#: A field's value that isn't nested: all up to its colon (whole strings included), then a string's content or a bare value.
+_VALUE = r'\G((?:[^":]|"(?:[^"\\]|\\.)*+"|:(?=\s*+[\[{n]))*+:\s*+)(?:"((?:[^"\\]|\\.)*+)"|([-+.\w]++))'
+
+
+def written_text(line: Column, paths: Sequence[str]) -> Column:
+    """The string fields ``paths`` of a raw line as written, each after a sign ``=``; a nested value has no sign.
 
-    The reader turns nested values into text and respells numbers. Both show in the first
-    characters of the result; only such values are looked up in the line. Inside a JSON
-    string quotes are escaped, so a key in quotes is found only where it is a key.
+    The reader turns nested values into text and respells fractions. Null where no such field holds a bare number
+    or a nested value, as in nearly all lines: then what the reader gives is right.
     """
-    key = f'"{path.split(".")[-1]}"\\s*:\\s*'
-    nested = f"(startswith({value}, '{{') OR startswith({value}, '[')) AND {line} RLIKE r'{key}[\\[{{]'"
-    number = f"contains({value}, '.') AND {value} < ':' AND {line} RLIKE r'{key}-?[0-9]'"
-    return f"CASE WHEN {nested} THEN NULL WHEN {number} THEN regexp_extract({line}, r'{key}([-+.0-9eE]+)', 1) ELSE {value} END"
+    names = "|".join(dict.fromkeys(p.rpartition(".")[2] for p in paths))
+    odd = line.rlike(rf'"(?:{names})"\s*:\s*[-0-9\[{{]')
+    schema = T.StructType([f for f in raw_vehicle_schema(all_text=True) if f.name in {p.partition(".")[0] for p in paths}])
+    return F.when(odd, F.from_json(F.regexp_replace(line, _VALUE, '$1"=$2$3"'), schema, JSON_OPTIONS))
+
+
+def text_sql(record: str, written: str, path: str) -> str:
+    """SQL text of a string field, from the parsed ``record`` or, if there, the result of ``written_text``."""
+    field = ".".join(map(quote, path.split(".")))
+    return f"CASE WHEN {written} IS NULL OR {record} IS NULL THEN {record}.{field} WHEN startswith({written}.{field}, '=') THEN substring({written}.{field}, 2) END"
 
 
-def flat_column_sql(record: str, line: str, path: str, name: str, kind: str) -> str:
-    """SQL text of one register column taken from the struct column ``record`` parsed from ``line``."""
+def flat_column_sql(record: str, written: str, path: str, name: str, kind: str) -> str:
+    """SQL text of one register column taken from the struct column ``record``, strings also from ``written``."""
     value = ".".join([quote(record), *[quote(p) for p in path.split(".")]])
     if kind == "string":
-        value = written_text_sql(value, quote(line), path)
+        value = text_sql(quote(record), quote(written), path)
     if kind == "double":
         value = f"CASE WHEN isnan({value}) OR abs({value}) = double('Infinity') THEN NULL ELSE {value} END"
     return f"{value} AS {quote(name)}"
 
 
-def flat_columns_sql(record: str, line: str) -> list[str]:
+def flat_columns_sql(record: str, written: str) -> list[str]:
     """The 71 register columns as SQL texts for one ``selectExpr`` (one call, not hundreds)."""
-    return [flat_column_sql(record, line, path, name, kind) for path, name, kind in VEHICLE_FIELDS]
+    return [flat_column_sql(record, written, path, name, kind) for path, name, kind in VEHICLE_FIELDS]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.functions.records import flat_columns_sql, parse_record, quote
-from fleetline.schemas import DICTIONARY_DOC
+from fleetline.functions.records import flat_columns_sql, parse_record, quote, written_text
+from fleetline.schemas import DICTIONARY_DOC, TEXT_PATHS
 
 
 def flatten_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",), line_col: str = "line", checked: bool = False) -> DataFrame:
@@ -16,8 +16,8 @@ def flatten_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_i
     its own column only. One ``from_json`` per line, then plain field extraction. With
     ``checked`` the caller has made sure that every line is a JSON object.
     """
-    parsed = lines.select(*keep, parse_record(F.col(line_col), checked=checked).alias("_r"), F.col(line_col).alias("_line"))
-    return parsed.selectExpr(*[quote(k) for k in keep], *flat_columns_sql("_r", "_line"))
+    parsed = lines.select(*keep, parse_record(F.col(line_col), checked=checked).alias("_r"), written_text(F.col(line_col), TEXT_PATHS).alias("_w"))
+    return parsed.selectExpr(*[quote(k) for k in keep], *flat_columns_sql("_r", "_w"))
 
 
 def parse_dictionary(docs: DataFrame, doc_col: str = "doc") -> DataFrame:

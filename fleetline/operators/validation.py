@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetline.functions.records import JSON_OPTIONS, flat_column, is_json_object, quote, written_text_sql
-from fleetline.schemas import ATTRIBUTE_KEYS, VEHICLE_FIELDS, raw_vehicle_schema
+from fleetline.functions.records import JSON_OPTIONS, flat_column, is_json_object, text_sql, written_text
+from fleetline.schemas import ATTRIBUTE_KEYS, TEXT_PATHS, VEHICLE_FIELDS, raw_vehicle_schema
 
 _ATTRIBUTES_AS_TEXT = T.StructType([T.StructField("attributes", T.StringType(), True)])
 
@@ -29,32 +29,31 @@ def validate_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
         F.from_json(line, raw_vehicle_schema(), JSON_OPTIONS).alias("_t"),
         F.from_json(line, raw_vehicle_schema(all_text=True), JSON_OPTIONS).alias("_x"),
         F.from_json(line, _ATTRIBUTES_AS_TEXT, JSON_OPTIONS).getField("attributes").alias("_a"),
+        written_text(line, TEXT_PATHS).alias("_w"),
     )
-    typed, text = F.col("_t"), F.col("_x")
+    typed, text, written = F.col("_t"), F.col("_x"), F.col("_w")
     checks: list[Column] = []
     nested: list[Column] = []
     for path, name, kind in VEHICLE_FIELDS:
         if kind == "string":
-            value = F.expr(written_text_sql(".".join(["_x", *map(quote, path.split("."))]), "_line", path))
-            nested.append(F.when(flat_column(text, path, name, "string").isNotNull() & value.isNull(), F.lit(name)))
+            nested.append(F.when(~F.startswith(flat_column(written, path, name, kind), F.lit("=")), F.lit(name)))
             continue
         raw = flat_column(text, path, name, "string")
         value = flat_column(typed, path, name, kind)
         checks.append(F.when(raw.isNotNull() & value.isNull(), F.lit(name)))
-    # string fields need a look only if the line opens a nested value beside its attributes and links
-    opened = F.col("_line").rlike(r'(?<!"attributes")(?<!"links")\s*+:\s*[\[{]')
-    strings = F.when(opened, F.array(*nested)).otherwise(F.array().cast("array<string>"))
+    strings = F.when(written.isNotNull(), F.array(*nested)).otherwise(F.array().cast("array<string>"))
     bad = F.array_sort(F.array_distinct(F.array_compact(F.concat(F.array(*checks), strings))))
     known = F.array(*[F.lit(k) for k in ATTRIBUTE_KEYS])
     empty = F.array().cast("array<string>")
     unknown = F.array_sort(F.array_distinct(F.array_except(F.coalesce(F.json_object_keys("_a"), empty), known)))
     code = typed.getField("attributes").getField("wojewodztwo-kod")
     valid = F.col("_valid")
-    boolean_id = text.getField("id").isin("true", "false") & F.col("_line").rlike(r'"id"\s*:\s*[tf]')
+    # the text "true" may come from a string or a boolean, which is no id
+    boolean_id = text.getField("id").isin("true", "false") & (F.expr("schema_of_variant(variant_get(try_parse_json(_line), '$.id', 'variant'))") == "BOOLEAN")
     return parsed.select(
         *keep,
         valid.alias("valid_json"),
-        (valid & F.expr(written_text_sql("_x.id", "_line", "id")).isNotNull() & ~boolean_id).alias("has_id"),
+        (valid & F.expr(text_sql("_x", "_w", "id")).isNotNull() & ~boolean_id).alias("has_id"),
         F.when(valid, bad).otherwise(empty).alias("bad_fields"),
         F.when(valid, unknown).otherwise(empty).alias("unknown_fields"),
         F.when(valid, F.coalesce(code != F.col("region_arg"), F.lit(False))).otherwise(F.lit(False)).alias("region_mismatch"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.functions.records import JSON_OPTIONS, is_json_object, written_text_sql
+from fleetline.functions.records import JSON_OPTIONS, is_json_object, text_sql, written_text
 from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.flatten import flatten_lines
 from fleetline.schemas import KEY, REGISTER_COLUMNS
@@ -20,7 +20,8 @@ LOAD_ORDER = ("run_date", "window_to", "line")
 def with_id(lines: DataFrame) -> DataFrame:
     """Add the vehicle id of each raw ``line``: null if the line is no JSON object or has none."""
     read = F.when(is_json_object(F.col("line")), F.from_json("line", "id string", JSON_OPTIONS))
-    return lines.withColumn("_r", read).withColumn(KEY, F.expr(written_text_sql("_r.id", "line", "id"))).drop("_r")
+    parsed = lines.withColumns({"_r": read, "_w": written_text(F.col("line"), [KEY])})
+    return parsed.withColumn(KEY, F.when(F.col("_r").isNotNull(), F.expr(text_sql("_r", "_w", KEY)))).drop("_r", "_w")
 
 
 def keyed_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -125,6 +125,10 @@ def register_schema() -> T.StructType:
     return T.StructType([T.StructField(name, spark_type(kind), True) for _, name, kind in VEHICLE_FIELDS])
 
 
+#: JSON paths of the string columns.
+TEXT_PATHS = [path for path, _, kind in VEHICLE_FIELDS if kind == "string"]
+
+
 def raw_vehicle_schema(all_text: bool = False) -> T.StructType:
     """Nested schema of one raw registry record.
 

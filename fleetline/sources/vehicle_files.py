@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.functions.records import flat_columns_sql, parse_record
+from fleetline.functions.records import flat_columns_sql, parse_record, written_text
+from fleetline.schemas import TEXT_PATHS
 
 
 def read_ndjson_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -32,4 +33,4 @@ def read_vehicle_files(spark: SparkSession, path: str, glob: str | None = None)
     even when a later projection prunes it (a pruned file scan would skip parsing).
     """
     lines = read_ndjson_lines(spark, path, glob)
-    return lines.select(parse_record(F.col("line")).alias("r"), "line", "source_file").selectExpr(*flat_columns_sql("r", "line"), "source_file")
+    return lines.select(parse_record(F.col("line")).alias("r"), written_text(F.col("line"), TEXT_PATHS).alias("w"), "source_file").selectExpr(*flat_columns_sql("r", "w"), "source_file")

@@ -73,13 +73,17 @@ def test_odd_records(spark):
         '{"id":{"a":1}}',
         '{"id":"5"}]',
         '{"id":"1.5","attributes":{"marka":"1.50"}} ',
+        '{"id":"12.5","attributes":{"id":7}}',
+        '{"id":1e400,"attributes":{"marka":"x: {","model":"[1]","typ":false}}',
+        '{"id":"1"},"end":0}',
+        '{"id":"true","attributes":{"marka":"a\\"b: 5","model":[{"id":5}]}}',
     ]
     df = spark.createDataFrame([(i, line, "02") for i, line in enumerate(lines)], "line_id int, line string, region_arg string")
     flat = flatten_lines(df).orderBy("line_id").select("id", "marka", "model", "typ_attr", "rodzaj_paliwa", "rok_produkcji").collect()
     none = (None,) * 6
-    assert [tuple(r) for r in flat] == [none, ("1.50", None, "{a}", "1e3", None, "-1.50"), ("true", *none[1:]), none, none, ("1.5", "1.50", *none[2:])]
+    assert [tuple(r) for r in flat] == [none, ("1.50", None, "{a}", "1e3", None, "-1.50"), ("true", *none[1:]), none, none, ("1.5", "1.50", *none[2:]), ("12.5", *none[1:]), ("1e400", "x: {", "[1]", "false", None, None), none, ("true", 'a"b: 5', *none[2:])]
     checked = validate_lines(df, ["line_id"]).orderBy("line_id").select("valid_json", "has_id", "bad_fields").collect()
-    assert [tuple(r) for r in checked] == [(False, False, []), (True, True, ["marka", "rodzaj_paliwa"]), (True, False, []), (True, False, ["id"]), (False, False, []), (True, True, [])]
+    assert [tuple(r) for r in checked] == [(False, False, []), (True, True, ["marka", "rodzaj_paliwa"]), (True, False, []), (True, False, ["id"]), (False, False, []), (True, True, []), (True, True, []), (True, True, []), (False, False, []), (True, True, ["model"])]
 
 
 def test_slice_that_became_empty_loses_its_lines(spark):
