@@ -51,7 +51,7 @@ class RegisterLoader:
     Steps of one load: pick files without a ``done`` log row; parse them with the
     declared schema; write invalid-JSON and null-id lines to the quarantine with their
     file and line number; reduce to one version per id and stage it; check the staged
-    keys; merge into the current register and commit a new version; only then log the
+    keys; merge them into the parts of the register that hold them; only then log the
     files as done. A stop at any point is safe: an uncommitted version is ignored and
     unlogged files are simply applied again, which changes nothing.
     """
@@ -75,12 +75,15 @@ class RegisterLoader:
         return lines.join(self.log.done_batches(), "batch_id", "left_anti")
 
     def stamps(self) -> DataFrame:
-        """The load order of the version that the current register holds of each loaded id."""
-        n = self.register.versions.latest()
-        path = f"{self.job_dir}/stamps/v{n or 0:06d}"
-        if n is not None and storage.is_committed(self.spark, path):
-            return self.spark.read.parquet(path)
-        return self.spark.createDataFrame([], "id string, run_date date, window_to date, line string")
+        """The load order of the version that the current register holds of each loaded id.
+
+        Every load keeps the versions it brought, under the number of the register version it made.
+        """
+        made = {f"v{n:06d}" for n in self.register.versions.committed()}
+        paths = [f"{self.job_dir}/changes/{name}" for name in storage.list_dirs(self.spark, f"{self.job_dir}/changes") if name in made]
+        if not paths:
+            return self.spark.createDataFrame([], "id string, run_date date, window_to date, line string")
+        return latest_per_key(self.spark.read.parquet(*paths).select(KEY, *LOAD_ORDER), [KEY], list(LOAD_ORDER))
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Apply all pending files of ``lines`` at once; returns rows affected per file.
@@ -97,23 +100,22 @@ class RegisterLoader:
             files_path = f"{self.job_dir}/affected/{run}"
             keyed.groupBy("batch_id").agg(F.count_distinct(KEY).alias("affected")).write.parquet(files_path)
             quarantined(keyed).select("batch_id", "source_file", "line_no", "line_id", "line").write.parquet(f"{self.job_dir}/quarantine/{run}")
-            staging_path = f"{self.job_dir}/staging/{run}"
-            latest_versions(keyed, carry=LOAD_ORDER).write.parquet(staging_path)
+            # changes count once the register version of the same number is committed
+            changes_path = f"{self.job_dir}/changes/v{self.register.versions.next_number():06d}"
+            latest_versions(keyed, carry=LOAD_ORDER).write.mode("overwrite").parquet(changes_path)
         finally:
             keyed.unpersist()
         files = self.spark.read.parquet(files_path)
         if files.isEmpty():
             # nothing pending: the register stays at its current version
             return files
-        staged = self.spark.read.parquet(staging_path)
+        staged = self.spark.read.parquet(changes_path)
         assert_unique_keys(staged)
-        stamps = self.stamps()
-        known = stamps.select(KEY, F.struct(*LOAD_ORDER).alias("_known"))
+        # only versions of the batch's first run or later can outrank one of its own
+        first = staged.agg(F.min("run_date")).first()[0]
+        known = self.stamps().where(F.col("run_date") >= F.lit(first)).select(KEY, F.struct(*LOAD_ORDER).alias("_known"))
         newer = staged.join(known, KEY, "left").where(F.col("_known").isNull() | (F.struct(*LOAD_ORDER) >= F.col("_known")))
-        # stamps are written first, under the number the register version will get: they count once it is committed
-        number = self.register.versions.next_number()
-        upsert(stamps, newer.select(KEY, *LOAD_ORDER)).write.mode("overwrite").parquet(f"{self.job_dir}/stamps/v{number:06d}")
-        version = self.register.commit(upsert(self.read(), newer.select(*REGISTER_COLUMNS)))
+        version = self.register.merge(newer.select(*REGISTER_COLUMNS, F.col("run_date").alias("last_run")), self.initial)
         self.log.mark_done(files, started, version)
         return files
 
@@ -149,6 +151,17 @@ def vehicle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return loader.read().select(*VERSION_COLUMNS)
 
 
+def register_merge_in_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every landed run into the stored register, and say which run last wrote each vehicle.
+
+    Runs may come one by one or together: each vehicle keeps its latest version and that version's run.
+    """
+    loader = RegisterLoader(spark, storage.new_job_dir(spark, "register_merge_in_place"))
+    loader.register.create_if_absent(read_table(spark, folder, "vehicle_register"))
+    loader.apply(read_lines(spark, folder))
+    return loader.register.read_parts().select(KEY, "last_run", "marka", "rodzaj_paliwa", "masa_wlasna", "data_wyrejestrowania_pojazdu", "wojewodztwo_kod")
+
+
 def region_fuel_counts(vehicles: DataFrame, names: DataFrame) -> DataFrame:
     """Vehicles per (region, fuel), nulls their own groups, with the region's name.
 

@@ -47,6 +47,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``, in order (none where nothing exists)."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(hpath) or [])
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """A Spark write is complete once its ``_SUCCESS`` marker exists."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -1,8 +1,7 @@
 """Structured Streaming over landed lines: register upserts, first sightings, hourly quality.
 
-A micro-batch may run again after a restart. The register therefore names its versions after
-the batch and builds each from the one before; the aggregates append updates that may repeat
-without effect. Checkpoints live under the job folder.
+A micro-batch may run again after a restart. Changes to the register therefore lie in folders named after
+the batch, and the aggregates append updates that may repeat without effect. Checkpoints live under the job folder.
 """
 
 from __future__ import annotations
@@ -17,9 +16,9 @@ from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.flatten import flatten_lines
 from fleetline.operators.merge import upsert
 from fleetline.operators.versions import with_id
-from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS
-from fleetline.sinks.tables import RegisterStore, write_register
-from fleetline.sources.tables import read_register, read_table, table_path
+from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS, register_schema
+from fleetline.sinks.tables import RegisterStore
+from fleetline.sources.tables import read_table, table_path
 
 
 def line_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -35,6 +34,9 @@ def line_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
+_STAMP = T.StructField("stamp", T.StructType([T.StructField("landed_at", T.TimestampType()), T.StructField("line_id", T.LongType())]))
+
+
 def _stamp() -> F.Column:
     """Arrival order of a line: landed_at, then line_id."""
     return F.struct(F.col("landed_at").cast("timestamp").alias("landed_at"), F.col("line_id").alias("line_id"))
@@ -43,9 +45,9 @@ def _stamp() -> F.Column:
 class StreamingRegister:
     """Applies micro-batches of landed lines to a register, the last arrival winning.
 
-    Beside each register version a stamp table keeps, per id, the arrival stamp
-    (landed_at, line_id) of the line it holds; a line replaces a row only when its stamp
-    is greater, so the result does not depend on how the stream is cut or ordered.
+    A micro-batch appends its own latest versions to a table of changes and rewrites nothing. Readers put the latest
+    change of each id over the register; ``merge`` is a job of its own that moves them into it. Changes keep their arrival
+    stamp (landed_at, line_id), so the result does not depend on how the stream is cut or ordered.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str):
@@ -54,40 +56,51 @@ class StreamingRegister:
         self.register = RegisterStore(spark, f"{self.job_dir}/register")
         self.initial: DataFrame | None = None
 
-    def _stamps_path(self, n: int) -> str:
-        return f"{self.job_dir}/stamps/v{n:06d}"
-
     def bootstrap(self, initial: DataFrame) -> None:
-        """Micro-batch 0 builds on ``initial`` (read in place, never copied)."""
+        """The register starts as ``initial`` (read in place until the first merge)."""
         self.initial = initial.select(*REGISTER_COLUMNS)
 
-    def _base(self, epoch: int) -> tuple[DataFrame, DataFrame]:
-        if epoch == 0:
-            stamps = self.spark.createDataFrame([], "id string, stamp struct<landed_at:timestamp,line_id:bigint>")
-            return self.initial, stamps
-        return read_register(self.spark, self.register.versions.path(epoch)), self.spark.read.parquet(self._stamps_path(epoch))
-
     def apply_batch(self, batch: DataFrame, epoch: int) -> None:
-        """Version ``epoch + 1`` from version ``epoch`` and this batch only (replay-safe)."""
-        base, stamps = self._base(epoch)
+        """Append what a micro-batch brings; one that runs again replaces its own folder."""
         parsed = flatten_lines(batch, keep=["line_id", "landed_at", "batch_id", "line_no", "source_file"])
         parsed.where(F.col(KEY).isNull()).select("batch_id", "source_file", "line_no", "line_id").write.mode("overwrite").parquet(
             f"{self.job_dir}/quarantine/epoch={epoch}"
         )
         valid = parsed.where(F.col(KEY).isNotNull()).withColumn("stamp", _stamp())
         latest = latest_per_key(valid.select(*REGISTER_COLUMNS, "stamp"), [KEY], ["stamp"])
-        old = stamps.select(KEY, F.col("stamp").alias("_old"))
-        winners = latest.join(old, KEY, "left").where(F.col("_old").isNull() | (F.col("stamp") > F.col("_old"))).drop("_old")
-        winners_path = f"{self.job_dir}/winners/epoch={epoch}"
-        winners.write.mode("overwrite").parquet(winners_path)
-        winners = self.spark.read.parquet(winners_path)
-        upsert(stamps, winners.select(KEY, "stamp")).write.mode("overwrite").parquet(self._stamps_path(epoch + 1))
-        write_register(upsert(base, winners.select(*REGISTER_COLUMNS)), self.register.versions.path(epoch + 1))
+        latest.write.mode("overwrite").parquet(f"{self.job_dir}/changes/epoch={epoch}")
+
+    def _merged(self) -> int:
+        """The last micro-batch that the register holds already. Marks count once their register version is committed."""
+        committed = set(self.register.versions.committed())
+        marks = [name.split("-") for name in storage.list_dirs(self.spark, f"{self.job_dir}/merged")]
+        return max((int(epoch) for version, epoch in marks if int(version) in committed), default=-1)
+
+    def changes(self) -> DataFrame:
+        """The latest version of every id that came since the last merge."""
+        schema = T.StructType([*register_schema().fields, _STAMP, T.StructField("epoch", T.IntegerType())])
+        path = f"{self.job_dir}/changes"
+        if not storage.exists(self.spark, path):
+            return self.spark.createDataFrame([], register_schema())
+        every = self.spark.read.schema(schema).parquet(path)
+        fresh = every.where(F.col("epoch") > self._merged()).select(KEY).distinct()
+        # a late line may come after a merge that a later one was part of, so earlier changes of these ids count too
+        return latest_per_key(every.join(fresh, KEY, "left_semi").select(*REGISTER_COLUMNS, "stamp"), [KEY], ["stamp"]).drop("stamp")
+
+    def merge(self) -> None:
+        """Move the changes into the parts of the register that hold their ids."""
+        epochs = [int(name.split("=")[1]) for name in storage.list_dirs(self.spark, f"{self.job_dir}/changes")]
+        if max(epochs, default=-1) <= self._merged():
+            return
+        number = self.register.versions.next_number()
+        latest = f"{self.job_dir}/merging/v{number:06d}"
+        self.changes().write.mode("overwrite").parquet(latest)
+        self.spark.range(0).write.mode("overwrite").parquet(f"{self.job_dir}/merged/{number}-{max(epochs)}")
+        self.register.merge(self.spark.read.parquet(latest), self.initial)
 
     def read(self) -> DataFrame:
-        if self.register.exists():
-            return self.register.read()
-        return self.initial
+        """The register with all changes, merged or not."""
+        return upsert(self.register.read() if self.register.exists() else self.initial, self.changes())
 
 
 def streaming_ingest(spark: SparkSession, folder: str, max_files: int | None = None, job_dir: str | None = None) -> DataFrame:
@@ -104,6 +117,7 @@ def streaming_ingest(spark: SparkSession, folder: str, max_files: int | None = N
         .start()
     )
     query.awaitTermination()
+    target.merge()
     return target.read().select(*VERSION_COLUMNS)
 
 
