@@ -8,6 +8,9 @@ envelope without a ``data`` key, fails the task (and so the scan); ``data: null`
 empty page. Long ranges are split into windows of ``window_days`` so a slice stays small
 and many tasks fetch in parallel; ``coalesce(n)`` on the result caps concurrent requests.
 
+Read as a stream, ``registry_vehicles`` takes dates as offsets: each micro-batch fetches the dates that have
+settled since the last, and a restarted stream goes on where its checkpoint says.
+
 ``registry_dictionaries``: one partition per dictionary, one row per fetched document.
 
 Records are landed as NDJSON (``sinks.bronze.write_lines``) and everything else reads
@@ -23,7 +26,7 @@ from collections.abc import Callable, Iterator
 from urllib import error, parse, request
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from fleetline.functions.shipping import ship_by_value
 
@@ -104,9 +107,11 @@ class VehicleReader(DataSourceReader):
         self.fetch = fetch
 
     def partitions(self) -> list[InputPartition]:
+        return self.between(dt.date.fromisoformat(self.options["date_from"]), dt.date.fromisoformat(self.options["date_to"]))
+
+    def between(self, lo: dt.date, hi: dt.date) -> list[InputPartition]:
+        """The slices of all regions between two dates, both included."""
         regions = [r.strip() for r in self.options["regions"].split(",") if r.strip()]
-        lo = dt.date.fromisoformat(self.options["date_from"])
-        hi = dt.date.fromisoformat(self.options["date_to"])
         days = int(self.options.get("window_days", "4"))
         return [VehicleSlice(r, a, b) for r in regions for a, b in windows(lo, hi, days)]
 
@@ -132,6 +137,35 @@ class VehicleReader(DataSourceReader):
             )
 
 
+class VehicleStreamReader(DataSourceStreamReader):
+    """The same slices as a stream; an offset is the first date not fetched yet.
+
+    A date is fetched once it lies ``settle_days`` back (7, as in the daily run), by when late entries have come in,
+    or at once if the option ``date_to`` names an end.
+    """
+
+    def __init__(self, options: dict, fetch: Fetch):
+        self.slices = VehicleReader(options, fetch)
+        self.options = options
+
+    def initialOffset(self) -> dict:
+        return {"date": self.options["date_from"]}
+
+    def latestOffset(self) -> dict:
+        end = self.options.get("date_to")
+        last = dt.date.fromisoformat(end) if end else dt.date.today() - dt.timedelta(days=int(self.options.get("settle_days", "7")))
+        return {"date": max(self.options["date_from"], (last + dt.timedelta(days=1)).isoformat())}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        if start["date"] >= end["date"]:
+            return []
+        last = dt.date.fromisoformat(end["date"]) - dt.timedelta(days=1)
+        return self.slices.between(dt.date.fromisoformat(start["date"]), last)
+
+    def read(self, partition: VehicleSlice):
+        return self.slices.read(partition)
+
+
 class DictionaryPart(InputPartition):
     def __init__(self, name: str):
         super().__init__(name)
@@ -167,6 +201,9 @@ def vehicle_source(fetch: Fetch = http_fetch) -> type[DataSource]:
         def reader(self, schema):
             return VehicleReader(self.options, fetch)
 
+        def streamReader(self, schema):
+            return VehicleStreamReader(self.options, fetch)
+
     return RegistryVehicles
 
 

@@ -134,3 +134,15 @@ def test_pending_files_do_not_bring_old_versions_back(spark, folder):
     assert got.drop("outcome").exceptAll(merged).count() == 0
     known = {r.id for r in read_table(spark, folder, "vehicle_register").select("id").collect()}
     assert all(r.id not in known for r in got.where("outcome = 'inserted'").collect())
+
+
+def test_a_date_reads_only_the_history_that_can_hold_it(spark, tables):
+    folder = str(tables / "sf0.001")
+    path = f"{storage.new_job_dir(spark, 'test_as_of')}/history"
+    fleet.write_version_history(read_table(spark, folder, "vehicle_register"), read_table(spark, folder, "vehicle_lines"), path)
+    assert len(storage.list_dirs(spark, path)) > 2
+    old, new = (fleet.as_of(spark.read.parquet(path), day) for day in (dt.date(1900, 1, 1), dt.date(2026, 11, 30)))
+    files = [df._jdf.queryExecution().executedPlan().collectLeaves().head().selectedPartitions().totalNumberOfFiles() for df in (old, new)]
+    assert files[1] < files[0]
+    assert same(rows(old), rows(read_table(spark, folder, "vehicle_register")))
+    assert same(rows(new), rows(loads.merged_register(spark, folder)))

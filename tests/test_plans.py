@@ -65,3 +65,17 @@ def test_report_projection_is_pruned(spark, tables):
 
 def test_year_end_snapshot_scans_the_register_once(spark, tables):
     assert plan(reports.fleet_snapshot_by_year_end(spark, str(tables / "sf0.001"))).count("FileScan parquet") == 1
+
+
+def test_lookup_of_an_absent_vehicle_reads_no_rows(spark, tables):
+    path = f"{storage.new_job_dir(spark, 'test_bloom')}/vehicles"
+    register = read_table(spark, str(tables / "sf0.001"), "vehicle_register")
+    publish_serving_table(register, path)
+    known = register.orderBy("id").first().id
+    # both lie between the smallest and the greatest id, so only the Bloom filter can tell them apart
+    for vehicle, found in ((known + "0", False), (known, True)):
+        df = read_serving_table(spark, path).where(F.col("id") == vehicle)
+        assert len(df.collect()) == found
+        executed = df._jdf.queryExecution().executedPlan()
+        scan = executed.collectLeaves().head()
+        assert (scan.metrics().apply("numOutputRows").value() > 0) == found

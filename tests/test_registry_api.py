@@ -106,3 +106,25 @@ def test_dictionary_source_reads_one_document_per_dictionary(spark):
     assert [(r.klucz_slownika, r.wartosc_slownika, r.liczba_wystapien) for r in flat] == [("02", "NADODRZAŃSKIE", 7)]
     with pytest.raises(Exception, match="data key"):
         reader.option("dictionaries", "marka").load().collect()
+
+
+def test_restarted_stream_fetches_only_new_dates(spark, tmp_path):
+    log = str(tmp_path / "requests")
+
+    def logged(url, params):
+        with open(log, "a") as f:
+            f.write(f"{params['data-od']}-{params['data-do']}\n")
+        return 200, json.dumps({"data": [{"id": params["data-od"]}], "links": {}})
+
+    register_sources(spark, logged)
+    seen = []
+    for end in ("2026-12-04", "2026-12-04", "2026-12-07"):
+        stream = spark.readStream.format("registry_vehicles").options(base_url=BASE, regions="02", date_from="2026-12-01", date_to=end, window_days="2").load()
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start(f"{tmp_path}/lines")
+        query.awaitTermination()
+        with open(log) as f:
+            seen.append(sorted(set(f.read().split())))
+    assert seen == [["20261201-20261202", "20261203-20261204"]] * 2 + [["20261201-20261202", "20261203-20261204", "20261205-20261206", "20261207-20261207"]]
+    assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/lines").collect()) == ["20261201", "20261203", "20261205", "20261207"]
+    with open(log) as f:
+        assert len(f.readlines()) == 4
