@@ -1,9 +1,10 @@
 """Personal data by weak supervision: labelers vote, and their reliabilities are learned without labels.
 
-Strict and loose patterns propose spans. A pattern check, a gazetteer and the words in front each vote
-for or against a span, or abstain. Expectation-maximisation over the counts of all vote patterns in
+Strict and loose patterns propose spans. Three labelers vote for or against each, or abstain: a check of how its kind is
+really issued (domain endings, reserved ranges, card issuers, country codes), a gazetteer of people, places and well-known
+examples, and the words in front. Expectation-maximisation over the counts of all vote patterns in
 the corpus (a few hundred rows, whatever its size) estimates how far each labeler can be trusted,
-and a logistic classifier trained on the resulting odds decides. Scans and scores use built-in SQL
+and a logistic classifier of votes, kind and form, trained on the resulting odds, decides. Scans and scores use built-in SQL
 functions only; nothing but the vote counts is shuffled.
 """
 
@@ -32,16 +33,37 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _LOOSE_EMAIL = rf"(?<!{_LOCAL}){_LOCAL}++\x20?[(\[](?i:at)[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[](?i:dot)[)\]])\x20?[A-Za-z0-9-]++)++"
 _LOOSE_PHONE = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 
-#: What each kind is known by: address endings, issuers' first digits, country codes; and ranges no person has.
-_KNOWN = [r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk|pl|it|eu)$", r"^(?!0*(?:0|10|127)\.|192\.168\.|255\.)", r"^(?:3[47]|4|5[1-5]|2[2-7]|6)", r"^\+(?:1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|^\(?[2-9]"]
+#: How each kind is issued: domain endings; addresses a person can have; issuers with their lengths; country codes or area codes.
+_ISSUED = [
+    r"(?i)^[a-z0-9](?!.*\.\.).*\b(?:com|org|net|edu|gov|info|io|me|de|fr|es|uk|pl|it|eu|nl|at|ch|us|ca)$",
+    r"^(?!0*(?:0|10|127|22[4-9]|2[3-5][0-9])\.|192\.168\.|172\.(?:1[6-9]|2[0-9]|3[01])\.|169\.254\.)",
+    r"^(?:3[47](?:[\x20-]?[0-9]){13}|(?:4|5[1-5]|2[2-7]|6)(?:[\x20-]?[0-9]){14,15})$",
+    r"^\+(?:1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|^\(?[2-9]",
+]
+#: Common given names of the languages covered.
+GIVEN_NAMES = """
+    alice amy andrew anna anne anton antonio barbara ben bob carla carlos carmen charles charlotte chris claire claudia daniel david
+    diego elena elizabeth emily emma eric eva felix francois frank george hannah hans heinz helen henri ines isabel jack jacques james jan jane
+    javier jean jennifer joe johannes john jose juan julia karl kate klaus laura lea linda louis lucas lucia luis maria marie mark
+    martin mary max michael miguel mike monika nicolas olivia oliver pablo patricia paul pedro peter petra philippe pierre richard robert
+    sam sara sarah sofia sophie stefan susan thomas tom ursula wolfgang
+""".split()
+#: Large cities, which addresses and signatures name.
+PLACES = """
+    amsterdam barcelona berlin boston brussels chicago cologne dublin geneva hamburg houston lisbon london lyon madrid manchester marseille
+    milan munich paris rome seattle sevilla toronto valencia vienna warsaw zurich
+""".split()
+_LISTED = rf"(?i)(?<![a-z])(?:{'|'.join(GIVEN_NAMES + PLACES)})(?![a-z])"
+#: Stand-ins that manuals print, which belong to nobody.
+_STAND_IN = r"(?i)example|^(?:test|user|name|foo|noreply|no-reply)@|^1\.2\.3\.4$|^8\.8\.[48]\.[48]$|^(?:4[\x20-]?1[\x20-]?1[\x20-]?1|4242)|555[\x20.-]?01[0-9]{2}$"
 #: Words in front that speak for each kind, and words that speak against any.
 _CUES = [r"(?i)mail|contact|write|@", r"(?i)\bip\b|server|host|address", r"(?i)card|visa|credit|pay", r"(?i)phone|call|tel|mobile|fax"]
-_AGAINST = r"(?i)version|isbn|order|invoice|page|example"
+_AGAINST = r"(?i)version|isbn|order|invoice|page|example|part no|serial|ticket"
 
 
 @dataclass
 class SpanClassifier:
-    """Weights of a logistic model over one-hot votes; ``reliability[labeler]`` is its share of right votes."""
+    """Weights of a logistic model over one-hot votes, kind and form; ``reliability[labeler]`` is its share of right votes."""
 
     intercept: float
     weights: list[list[float]]
@@ -49,8 +71,9 @@ class SpanClassifier:
 
     def score(self, span: Column) -> Column:
         total = F.lit(self.intercept)
-        for name, own in zip(LABELERS, self.weights):
-            total = total + F.element_at(F.array(*map(F.lit, own)), span[name] + 2)
+        places = [span[name] + 2 for name in LABELERS] + [span["kind"] * 2 + span["strict"].cast("int") + 1]
+        for place, own in zip(places, self.weights):
+            total = total + F.element_at(F.array(*map(F.lit, own)), place)
         return 1 / (1 + F.exp(-total))
 
 
@@ -68,8 +91,8 @@ def _judged(spans: Column, kind: int, strict: bool) -> Column:
             s["end"],
             s["kind"],
             F.lit(strict).alias("strict"),
-            F.lit(1 if strict else -1).alias("pattern"),
-            _vote(s["match"].rlike(_KNOWN[kind])).alias("gazetteer"),
+            _vote(s["match"].rlike(_ISSUED[kind])).alias("pattern"),
+            F.when(s["match"].rlike(_STAND_IN), -1).when(s["match"].rlike(_LISTED) | s["before"].rlike(_LISTED), 1).otherwise(0).alias("gazetteer"),
             _vote(s["before"].rlike(_CUES[kind]), s["before"].rlike(_AGAINST)).alias("context"),
         ),
     )
@@ -94,9 +117,10 @@ def propose(text: Column) -> Column:
 
 def fit_spans(docs: DataFrame, text_col: str = "text", rounds: int = 50) -> SpanClassifier:
     """Learn from every span of the corpus, without labels. No spans at all give a classifier that trusts strict patterns."""
-    votes = docs.select(F.explode(propose(F.col(text_col))).alias("s")).groupBy(*[F.col(f"s.{n}").alias(n) for n in LABELERS]).agg(F.count("*").alias("n"))
-    rows = np.array([[r[n] for n in LABELERS] + [r.n] for r in votes.collect()], dtype=float).reshape(-1, len(LABELERS) + 1)
-    seen, n = rows[:, :-1].astype(int) + 1, rows[:, -1]
+    form = (F.col("s.kind") * 2 + F.col("s.strict").cast("int")).alias("form")
+    votes = docs.select(F.explode(propose(F.col(text_col))).alias("s")).groupBy(*[F.col(f"s.{n}").alias(n) for n in LABELERS], form).agg(F.count("*").alias("n"))
+    rows = np.array([[r[n] for n in LABELERS] + [r.form, r.n] for r in votes.collect()], dtype=float).reshape(-1, len(LABELERS) + 2)
+    seen, forms, n = rows[:, :-2].astype(int) + 1, rows[:, -2].astype(int), rows[:, -1]
     # a spans' truth starts as the majority vote; one made-up span of each vote and class keeps odds finite
     truth = 1 / (1 + np.exp(-(seen - 1).sum(axis=1) * 2.0))
     one_hot = np.stack([(seen == v).astype(float) for v in range(3)], axis=2)
@@ -110,14 +134,16 @@ def fit_spans(docs: DataFrame, text_col: str = "text", rounds: int = 50) -> Span
     reliability = {name: float((given[1][i][2] + given[0][i][0]) / (2 - given[1][i][1] - given[0][i][1])) for i, name in enumerate(LABELERS)}
     # Newton steps of a ridge logistic regression on the soft truths
     made_up = np.array([[0] * len(LABELERS), [2] * len(LABELERS)])
-    x = np.hstack([np.ones((len(seen) + 2, 1)), np.vstack([one_hot.reshape(len(seen), 3 * len(LABELERS)), np.eye(3)[made_up].reshape(2, -1)])])
+    kinds = np.vstack([np.eye(2 * len(KINDS))[forms], np.zeros((2, 2 * len(KINDS)))])
+    x = np.hstack([np.ones((len(seen) + 2, 1)), np.vstack([one_hot.reshape(len(seen), 3 * len(LABELERS)), np.eye(3)[made_up].reshape(2, -1)]), kinds])
     y, weight = np.append(truth, [0.0, 1.0]), np.append(n, [1.0, 1.0])
     beta = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         hessian = (x * (weight * np.maximum(p * (1 - p), 1e-9))[:, None]).T @ x + np.eye(len(beta)) * 0.1
         beta = beta + np.linalg.solve(hessian, x.T @ (weight * (y - p)) - 0.1 * beta)
-    return SpanClassifier(float(beta[0]), beta[1:].reshape(len(LABELERS), 3).tolist(), reliability)
+    by_vote, by_form = np.split(beta[1:], [3 * len(LABELERS)])
+    return SpanClassifier(float(beta[0]), [*by_vote.reshape(len(LABELERS), 3).tolist(), by_form.tolist()], reliability)
 
 
 def personal_data(text: Column, model: SpanClassifier) -> Column:

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetline.llm.pii import document_personal_data, fit_spans, mask_personal_data
+from fleetline.llm.pii import document_personal_data, fit_spans, mask_personal_data, propose
 from fleetline.llm.secrets import document_secrets, scan_secrets
 from fleetline.llm.spans import running_total
 
@@ -125,3 +125,24 @@ def test_values_copied_widely_by_one_owner_are_examples(spark):
     rows = [(i, f"see {many}" + f" and {few}" * (i < 3), f"r{i}", "ann") for i in range(20)]
     got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, repo string, owner string")).collect()
     assert {r.doc_id: [(s.live, s.repos, s.owners) for s in r.found] for r in got} == {i: [(True, 3, 1)] * (i < 3) for i in range(20)}
+
+
+#: Made-up lines with a loose span each, and whether it is personal data.
+LABELLED = [
+    ("Reach Anna at anna.k (at) mail (dot) com", True), ("write to peter (at) web.de please", True), ("contact: maria (at) post (dot) fr", True), ("mail me, joe (at) home (dot) net", True),
+    ("call Tom, 212 555 7788", True), ("phone (415) 555-2671", True), ("tel. 646-555-9012, Laura", True), ("my mobile: 303 555 1188", True),
+    ("meet (at) noon.", False), ("released v2 (at) build.77x", False), ("look (at) page.two", False), ("version 100 200 3000", False),
+    ("order 012 555 7788 shipped", False), ("invoice 055-123-4567", False), ("isbn 178 555 7788", False), ("part no 100-555-2671", False), ("ticket 101 555 9012", False),
+]
+
+
+def test_labelers_are_more_precise_than_patterns(spark):
+    rows = [(i, text) for i, (text, _) in enumerate(LABELLED * 5)] + [(1000 + i, f"mail joe{i}@a.com or call +1 555 123 {1000 + i}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    proposed = {r.doc_id for r in docs.select("doc_id", propose(F.col("text")).alias("s")).where("size(s) > 0").collect()}
+    kept = {r.doc_id for r in mask_personal_data(docs).where("text rlike '<(EMAIL|PHONE)>'").collect()}
+    truth = {i for i, (_, personal) in enumerate(LABELLED) if personal}
+    own = lambda ids: {i for i in ids if i < len(LABELLED)}
+    assert truth <= own(proposed)
+    assert len(own(kept) & truth) >= len(truth) - 1
+    assert len(own(kept) - truth) <= 1 < len(own(proposed) - truth) / 3
