@@ -76,26 +76,29 @@ class StreamingRegister:
         marks = [name.split("-") for name in storage.list_dirs(self.spark, f"{self.job_dir}/merged")]
         return max((int(epoch) for version, epoch in marks if int(version) in committed), default=-1)
 
+    def _last_epoch(self) -> int:
+        return max((int(name.split("=")[1]) for name in storage.list_dirs(self.spark, f"{self.job_dir}/changes")), default=-1)
+
     def changes(self) -> DataFrame:
         """The latest version of every id that came since the last merge."""
         schema = T.StructType([*register_schema().fields, _STAMP, T.StructField("epoch", T.IntegerType())])
-        path = f"{self.job_dir}/changes"
-        if not storage.exists(self.spark, path):
+        merged = self._merged()
+        if self._last_epoch() <= merged:
             return self.spark.createDataFrame([], register_schema())
-        every = self.spark.read.schema(schema).parquet(path)
-        fresh = every.where(F.col("epoch") > self._merged()).select(KEY).distinct()
+        every = self.spark.read.schema(schema).parquet(f"{self.job_dir}/changes")
+        fresh = every.where(F.col("epoch") > merged).select(KEY).distinct()
         # a late line may come after a merge that a later one was part of, so earlier changes of these ids count too
         return latest_per_key(every.join(fresh, KEY, "left_semi").select(*REGISTER_COLUMNS, "stamp"), [KEY], ["stamp"]).drop("stamp")
 
     def merge(self) -> None:
         """Move the changes into the parts of the register that hold their ids."""
-        epochs = [int(name.split("=")[1]) for name in storage.list_dirs(self.spark, f"{self.job_dir}/changes")]
-        if max(epochs, default=-1) <= self._merged():
+        last = self._last_epoch()
+        if last <= self._merged():
             return
         number = self.register.versions.next_number()
         latest = f"{self.job_dir}/merging/v{number:06d}"
         self.changes().write.mode("overwrite").parquet(latest)
-        self.spark.range(0).write.mode("overwrite").parquet(f"{self.job_dir}/merged/{number}-{max(epochs)}")
+        self.spark.range(0).write.mode("overwrite").parquet(f"{self.job_dir}/merged/{number}-{last}")
         self.register.merge(self.spark.read.parquet(latest), self.initial)
 
     def read(self) -> DataFrame:
