@@ -1,9 +1,7 @@
 """A scan of the registry interface over its recorded request log.
 
 The log answers requests as the interface would: each try in turn, until one succeeds or
-fails for good. Chains of next links are followed for all slices at once by doubling: a table
-of links says where each one leads after 1, 2, 4, ... pages, so the number of joins grows
-with the logarithm of the longest chain, and no chain has to fit in one task.
+fails for good. Chains of next links are followed for all slices at once.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline import storage
+from fleetline.operators.links import follow_links, written
 from fleetline.operators.pages import classify_pages, unnest_records
 
 ENDPOINT = "https://registry.example.invalid/pojazdy"
@@ -53,31 +52,6 @@ def successful_answers(log: DataFrame) -> DataFrame:
     return last.where("last.http_status = 200").select("url", "params", "last.request_id")
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def follow_links(first: DataFrame, links: DataFrame, folder: str) -> DataFrame:
-    """Every link that a chain comes to: ``slice_id``, ``page_no`` (from 2) and ``link``.
-
-    ``first`` has each chain's first link, ``links`` where each ``link`` leads (``next_url``). A chain that comes to a link
-    twice is followed no further. Each round's tables are written below ``folder``.
-    """
-    known = _written(first.select("slice_id", F.lit(2).alias("page_no"), "link"), f"{folder}/known-0")
-    jumps = links.select("link", F.col("next_url").alias("to"))
-    reach = 1
-    while True:
-        looped = known.groupBy("slice_id", "link").count().where("count > 1").select("slice_id").distinct()
-        further = known.join(looped, "slice_id", "left_anti").join(jumps, "link")
-        added = _written(further.select("slice_id", (F.col("page_no") + reach).alias("page_no"), F.col("to").alias("link")), f"{folder}/added-{reach}")
-        if added.isEmpty():
-            return known
-        known = _written(known.union(added), f"{folder}/known-{reach}")
-        jumps = _written(jumps.join(jumps.select(F.col("link").alias("to"), F.col("to").alias("far")), "to").select("link", F.col("far").alias("to")), f"{folder}/jumps-{reach}")
-        reach *= 2
-
-
 def scan_slices(slices: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of all slices that succeed, and every slice's ``status``: ``ok`` or why it failed.
 
@@ -87,7 +61,7 @@ def scan_slices(slices: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame
     """
     folder = storage.new_job_dir(slices.sparkSession, "registry_scan")
     bodies = log.select("request_id", "body")
-    pages = _written(classify_pages(successful_answers(log).join(bodies, "request_id")).drop("body"), f"{folder}/pages")
+    pages = written(classify_pages(successful_answers(log).join(bodies, "request_id")).drop("body"), f"{folder}/pages")
     asked = slices.where("date_from <= date_to").select("slice_id", F.lit(ENDPOINT).alias("url"), slice_params().alias("params"))
     linked = pages.where((F.col("params") == _NO_PARAMS) & F.col("next_url").isNotNull()).select(F.col("url").alias("link"), "next_url")
     starts = asked.join(pages.where(F.col("next_url").isNotNull()), ["url", "params"]).select("slice_id", F.col("next_url").alias("link"))
@@ -102,7 +76,7 @@ def scan_slices(slices: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame
         .when(F.col("page.envelope").isin("invalid_json", "missing_data"), F.col("page.envelope"))
         .when(F.col("visits") > 1, "repeated_link")
     )
-    walked = _written(visits.select("slice_id", "page.page_no", "page.request_id", fault.alias("fault")), f"{folder}/walked")
+    walked = written(visits.select("slice_id", "page.page_no", "page.request_id", fault.alias("fault")), f"{folder}/walked")
     faults = walked.where(F.col("fault").isNotNull()).groupBy("slice_id").agg(F.min_by("fault", "page_no").alias("fault"))
     status = slices.join(faults, "slice_id", "left").select(
         *slices.columns, F.when(F.col("date_from") <= F.col("date_to"), F.coalesce("fault", F.lit("ok"))).otherwise("reversed_dates").alias("status")

@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetline import storage
@@ -20,7 +20,7 @@ from fleetline.operators.dictionaries import refreshed_entries, region_keys
 from fleetline.operators.flatten import flatten_lines
 from fleetline.operators.merge import accepted_batches, assert_unique_keys, upsert
 from fleetline.operators.versions import LOAD_ORDER, keyed_lines, latest_versions, quarantined
-from fleetline.schemas import KEY, REGISTER_COLUMNS, VERSION_COLUMNS, register_schema
+from fleetline.schemas import KEY, REGISTER_COLUMNS, VEHICLE_FIELDS, VERSION_COLUMNS, register_schema
 from fleetline.sinks.tables import IngestLog, RegisterStore
 from fleetline.sources.tables import read_lines, read_table
 
@@ -177,10 +177,11 @@ def region_fuel_counts(vehicles: DataFrame, names: DataFrame) -> DataFrame:
 def merged_register(spark: SparkSession, folder: str) -> DataFrame:
     """The register with the latest landed version of every id applied, as a DataFrame
     (what ``vehicle_upsert`` writes), for reports that need the merged state but not a
-    stored copy of it."""
-    register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    batch = latest_versions(keyed_lines(read_lines(spark, folder)))
-    return upsert(register, batch)
+    stored copy of it. Lines are read once, and only the fields that the report uses are shuffled."""
+    register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS).alias("old")
+    batch = latest_versions(keyed_lines(read_lines(spark, folder))).withColumn("landed", F.lit(True)).alias("new")
+    both = register.join(batch, F.col(f"old.{KEY}") == F.col(f"new.{KEY}"), "full")
+    return both.select(*[F.when(F.col("new.landed"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in REGISTER_COLUMNS])
 
 
 def fleet_by_region_fuel(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,6 +283,13 @@ def upsert_affected_count(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- change reports
 
 
+def row_digest() -> Column:
+    """SHA-256 of a flat vehicle row: equal for equal rows, so whole rows compare without moving 71 columns."""
+    # adding zero makes -0.0 and 0.0 alike
+    values = [(F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)).alias(name) for _, name, kind in VEHICLE_FIELDS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def batch_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily run: inserted, updated, unchanged and quarantined records against the
     register state just before the run.
@@ -290,52 +298,20 @@ def batch_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     register row; so every run is compared in one pass with a window over runs instead
     of replaying the runs one after another.
     """
-    register = read_table(spark, folder, "vehicle_register").select(*REGISTER_COLUMNS)
-    lines = read_lines(spark, folder).where(F.col("pipeline") == "current")
-    parsed = flatten_lines(lines, keep=["run_date", "window_to", "line"])
-    quarantine = parsed.where(F.col(KEY).isNull()).groupBy("run_date").agg(F.count(F.lit(1)).alias("quarantined"))
-    per_run = latest_per_key(
-        parsed.where(F.col(KEY).isNotNull()).select(*REGISTER_COLUMNS, "run_date", "window_to", "line"),
-        [KEY, "run_date"],
-        ["window_to", "line"],
-    ).drop("window_to", "line")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(KEY).orderBy("run_date")
-    prev = per_run.select(
-        "run_date",
-        *[F.col(c).alias(f"n_{c}") for c in REGISTER_COLUMNS],
-        *[F.lag(c).over(w).alias(f"p_{c}") for c in REGISTER_COLUMNS],
-        F.lag("run_date").over(w).isNotNull().alias("has_prev"),
-    )
-    # only register rows of landed ids matter: a semi-join against the (small) landed id set
-    # keeps the full-width register out of the shuffle
-    touched = register.join(per_run.select(KEY).distinct(), KEY, "left_semi")
-    reg = touched.select(*[F.col(c).alias(f"r_{c}") for c in REGISTER_COLUMNS])
-    joined = prev.join(reg, prev[f"n_{KEY}"] == reg[f"r_{KEY}"], "left")
-    before_exists = F.col("has_prev") | F.col(f"r_{KEY}").isNotNull()
-    same_prev = F.lit(True)
-    same_reg = F.lit(True)
-    for c in REGISTER_COLUMNS:
-        same_prev = same_prev & F.col(f"n_{c}").eqNullSafe(F.col(f"p_{c}"))
-        same_reg = same_reg & F.col(f"n_{c}").eqNullSafe(F.col(f"r_{c}"))
-    unchanged = F.when(F.col("has_prev"), same_prev).otherwise(same_reg)
-    classified = joined.select(
-        "run_date",
-        F.when(~before_exists, 1).otherwise(0).alias("ins"),
-        F.when(before_exists & ~unchanged, 1).otherwise(0).alias("upd"),
-        F.when(before_exists & unchanged, 1).otherwise(0).alias("same"),
-    )
-    counts = classified.groupBy("run_date").agg(
-        F.sum("ins").cast("long").alias("inserted"),
-        F.sum("upd").cast("long").alias("updated"),
-        F.sum("same").cast("long").alias("unchanged"),
-    )
-    runs = lines.select("run_date").distinct()
-    out = runs.join(counts, "run_date", "left").join(quarantine, "run_date", "left")
-    return out.select(
-        "run_date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["inserted", "updated", "unchanged", "quarantined"]],
+    keyed = keyed_lines(read_lines(spark, folder).where(F.col("pipeline") == "current")).withColumnRenamed(KEY, "vehicle")
+    # lines without an id form one group a run, of which only the size counts
+    batches = keyed.groupBy("vehicle", "run_date").agg(F.count("*").alias("lines"), F.max(F.struct("window_to", "line")).alias("last"))
+    kept = ["vehicle", "run_date", "lines"]
+    rows = flatten_lines(batches.select(*kept, "last.line"), keep=kept, checked=True).select(*kept, row_digest().alias("row"))
+    earlier = F.lag("row").over(Window.partitionBy("vehicle").orderBy("run_date"))
+    stored = read_table(spark, folder, "vehicle_register").select(F.col(KEY).alias("vehicle"), row_digest().alias("stored"))
+    compared = rows.withColumn("earlier", earlier).join(stored, "vehicle", "left").withColumn("before", F.coalesce("earlier", "stored"))
+    known = F.col("vehicle").isNotNull()
+    return compared.groupBy("run_date").agg(
+        F.count_if(known & F.col("before").isNull()).alias("inserted"),
+        F.count_if(known & (F.col("before") != F.col("row"))).alias("updated"),
+        F.count_if(known & (F.col("before") == F.col("row"))).alias("unchanged"),
+        F.sum(F.when(known, 0).otherwise(F.col("lines"))).cast("long").alias("quarantined"),
     )
 
 
@@ -350,28 +326,22 @@ def region_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which flat fields changed between consecutive landed versions of each vehicle."""
-    from pyspark.sql import Window
-
-    lines = read_lines(spark, folder)
-    parsed = flatten_lines(lines, keep=["line_id", "run_date", "window_to", "line"]).where(F.col(KEY).isNotNull())
-    # identical lines parse to identical rows, so any row of a version group carries it
-    versions = parsed.groupBy(KEY, "run_date", "window_to", "line").agg(
-        F.min("line_id").alias("line_id"),
-        F.first(F.struct(*[c for c in REGISTER_COLUMNS if c != KEY])).alias("_v"),
-    )
-    w = Window.partitionBy(KEY).orderBy("run_date", "window_to", "line")
-    paired = versions.select(
-        KEY,
+    keyed = keyed_lines(read_lines(spark, folder)).where(F.col(KEY).isNotNull()).withColumnRenamed(KEY, "vehicle")
+    # raw lines meet by vehicle once; finding, parsing and pairing its versions needs no other shuffle
+    versions = keyed.repartition("vehicle").groupBy("vehicle", *LOAD_ORDER).agg(F.min("line_id").alias("line_id"))
+    kept = ["vehicle", "line_id", *LOAD_ORDER]
+    fields = sorted(c for c in REGISTER_COLUMNS if c != KEY)
+    parsed = flatten_lines(versions, keep=kept, checked=True).select(*kept, F.struct(*fields).alias("cur"))
+    order = Window.partitionBy("vehicle").orderBy(*LOAD_ORDER)
+    paired = parsed.select(
+        F.col("vehicle").alias(KEY),
+        F.lag("line_id").over(order).alias("from_line_id"),
         F.col("line_id").alias("to_line_id"),
-        F.lag("line_id").over(w).alias("from_line_id"),
-        F.col("_v").alias("cur"),
-        F.lag("_v").over(w).alias("prev"),
+        "cur",
+        F.lag("cur").over(order).alias("prev"),
     ).where(F.col("from_line_id").isNotNull())
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}")), F.lit(c)) for c in REGISTER_COLUMNS if c != KEY])
-    )
-    out = paired.select(KEY, "from_line_id", "to_line_id", F.array_sort(diffs).alias("changed_columns"))
-    return out.where(F.size("changed_columns") > 0)
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}")), F.lit(c)) for c in fields]))
+    return paired.select(KEY, "from_line_id", "to_line_id", changed.alias("changed_columns")).where(F.size("changed_columns") > 0)
 
 
 def serving_table_publish(spark: SparkSession, folder: str) -> DataFrame:

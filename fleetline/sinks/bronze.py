@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetline import storage
+from fleetline.operators.links import written
 from fleetline.operators.pages import chain_records, classify_pages, walk_chains
 
 
@@ -26,6 +28,15 @@ def write_ndjson(lines: DataFrame, path: str, slice_col: str = "batch_id", order
     )
 
 
+def write_empty(slices: DataFrame, path: str) -> None:
+    """Give every slice (one column) an empty file in place of what it has, all in one job.
+
+    The text writer can't make a file without a line; the CSV writer leaves out rows that hold nothing but a null.
+    """
+    nothing = slices.withColumn("line", F.lit(None).cast("string"))
+    nothing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*slices.columns).csv(path)
+
+
 def landed_lines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of every complete chain as landed lines, plus the chain status per slice."""
     classified = classify_pages(pages)
@@ -55,12 +66,12 @@ def land_slices(spark: SparkSession, pages: DataFrame, path: str, status_path: s
     """Land complete slices; failed slices land nothing and are reported in ``status_path``
     (one row per slice: ok, broken or bad_envelope). Returns the landed lines."""
     lines, status = landed_lines(pages)
+    # pages are parsed once: the files and the result both come from the stored lines
+    lines = written(lines, f"{storage.new_job_dir(spark, 'landed_lines')}/lines")
     write_ndjson(lines, path)
     # a slice that no longer has records writes nothing above; its file is replaced by an empty one
     empty = status.where(F.col("status") == "ok").join(lines.select("batch_id").distinct(), "batch_id", "left_anti")
-    nothing = spark.createDataFrame([], "line string")
-    for row in empty.select("batch_id").toLocalIterator():
-        nothing.write.mode("overwrite").text(f"{path}/batch_id={row.batch_id}")
+    write_empty(empty.select("batch_id"), path)
     if status_path:
         status.write.mode("overwrite").parquet(status_path)
     return lines

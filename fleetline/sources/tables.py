@@ -25,20 +25,6 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(register_schema()).parquet(path).select(*REGISTER_COLUMNS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before CPU-heavy per-row work (JSON parsing).
-
-    A table stored as a few large files can arrive as fewer partitions than there
-    are cores; then a round-robin repartition is cheaper than parsing on a few cores.
-    A scan that is already wide enough (the normal case at scale) is left alone, so
-    no shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed-lines table, spread for parsing."""
-    return spread(read_table(spark, folder, "vehicle_lines"))
+    """The landed-lines table."""
+    return read_table(spark, folder, "vehicle_lines")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetline import storage
 from fleetline.operators.flatten import flatten_lines
+from fleetline.operators.pages import classify_pages, walk_chains
 from fleetline.operators.validation import validate_lines
 from fleetline.plans import fleet, landed, loads
 from fleetline.plans.loads import RegisterLoader
@@ -98,6 +99,23 @@ def test_slice_that_became_empty_loses_its_lines(spark):
     assert spark.read.schema("value string").text(path).count() == 0
 
 
+def test_chains_that_loop_break_off_or_lack_a_start_fail(spark):
+    def page(slice_id, url, following, data=(1, 2)):
+        return (slice_id, url, 200, dt.datetime(2026, 1, 1), json.dumps({"data": [{"id": str(d)} for d in data], "links": {"next": following}}))
+
+    rows = [page(1, "u?data-od=1", "a"), *[page(1, chr(97 + i), chr(98 + i)) for i in range(6)], page(1, "g", None)]
+    rows += [page(2, "u?data-od=1", "a"), page(2, "a", "b"), page(2, "b", "a")]
+    rows += [page(3, "u?data-od=1", "c")]
+    rows += [page(4, "a", None)]
+    rows += [page(5, "u?data-od=1", "x"), (5, "x", 200, dt.datetime(2026, 1, 1), '{"links": {"next": "u?data-od=1"}}')]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, batch_id long, page_url string, http_status int, fetched_at timestamp, body string")
+    steps = walk_chains(classify_pages(pages))
+    found = {r.batch_id: (r.status, r.urls, r.records) for r in steps.groupBy("batch_id").agg(F.max("status").alias("status"), F.count("page_url").alias("urls"), F.sum("records").alias("records")).collect()}
+    # slice 3 leads to a page that only slice 1 has
+    assert found == {1: ("ok", 8, 16), 2: ("broken", 3, 6), 3: ("broken", 2, 2), 4: ("broken", 0, 0), 5: ("bad_envelope", 2, 2)}
+    assert [r.page_url for r in steps.where("batch_id = 1").orderBy("page_no").collect()] == ["u?data-od=1", *"abcdefg"]
+
+
 def test_counts_add_up_to_the_merged_register(spark, folder):
     merged = loads.merged_register(spark, folder).collect()
     counties = {}

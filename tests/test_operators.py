@@ -211,16 +211,6 @@ def test_refresh_drops_vanished_keys_and_counts_repeated_snapshot_once(spark):
     assert rows == [("02", "A2")]
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    from fleetline.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-
-
 def test_jobs_need_a_shared_folder():
     from types import SimpleNamespace
 

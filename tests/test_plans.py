@@ -67,6 +67,26 @@ def test_year_end_snapshot_scans_the_register_once(spark, tables):
     assert plan(reports.fleet_snapshot_by_year_end(spark, str(tables / "sf0.001"))).count("FileScan parquet") == 1
 
 
+def test_reports_read_landed_lines_once_and_hash_their_groups(spark, tables):
+    folder = str(tables / "sf0.001")
+    for report, scans in [
+        (loads.fleet_by_region_fuel, 1),
+        (loads.batch_change_summary, 1),
+        (loads.correction_audit, 1),
+        (landed.load_quality_report, 1),
+        (landed.pending_batches, 1),
+    ]:
+        p = plan(report(spark, folder))
+        assert sum("vehicle_lines.parquet" in line for line in p.splitlines()) == scans, report.__name__
+    for report in (landed.load_quality_report, landed.pending_batches):
+        assert "SortAggregate" not in plan(report(spark, folder))
+
+
+def test_whole_rows_are_compared_without_being_shuffled(spark, tables):
+    exchanges = [line for line in plan(loads.batch_change_summary(spark, str(tables / "sf0.001"))).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("marka" in line for line in exchanges)
+
+
 def test_lookup_of_an_absent_vehicle_reads_no_rows(spark, tables):
     path = f"{storage.new_job_dir(spark, 'test_bloom')}/vehicles"
     register = read_table(spark, str(tables / "sf0.001"), "vehicle_register")
