@@ -1,5 +1,7 @@
 """Licence texts and the notices by which files name a licence, by SPDX identifier."""
 
+from fleetline.llm.license_sections import SECTIONS
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -176,5 +178,6 @@ TEMPLATES: list[tuple[str, str]] = [
         for kind, name in _CREATIVE_COMMONS.items()
         for v, scope in _CREATIVE_COMMONS_SCOPES.items()
     ],
+    *SECTIONS,
     ("LicenseRef-all-rights-reserved", "All rights reserved"),
 ]

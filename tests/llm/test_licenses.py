@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fleetline.llm.contamination import words_of
+from fleetline.llm.license_sections import SECTIONS
 from fleetline.llm.license_templates import TEMPLATES
 from fleetline.llm.licenses import TemplateIndex, document_licenses, scan_licenses
 
@@ -60,6 +61,16 @@ def test_words_left_out_or_added():
                     assert max(index.scan(text), key=lambda f: f["score"])["score"] >= best
 
 
+def test_sections_of_long_licences_are_found_without_their_title():
+    index = TemplateIndex(TEMPLATES, 0.8)
+    for name in dict(SECTIONS):
+        sections = [text for key, text in SECTIONS if key == name]
+        # headings and numbers left out, as where the terms are quoted
+        text = "These terms apply. " + " and further ".join(s.partition(". ")[2] for s in sections)
+        found = index.scan(text)
+        assert {f["license"] for f in found} == {name} and len(found) == len(sections), name
+
+
 def test_documents(spark, tables):
     folder = str(tables / "sf0.01")
     notices = {"Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "GNU General Public License, version 3.": "GPL-3.0"}
