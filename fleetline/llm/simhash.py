@@ -97,11 +97,13 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     tiled = placed.join(F.broadcast(sizes), "cell").withColumn("tile", F.pmod(F.xxhash64("fp"), F.col("tiles")).cast("int"))
     tiles = staged(tiled.groupBy("cell", "tile").agg(F.collect_list("fp").alias("fps"), F.first("tiles").alias("tiles")), "simhash-tiles")
     offsets = F.array(*[F.array(*map(F.lit, x)) for x in _neighbours(radius)])
+    near = F.explode(F.transform(offsets, lambda o: F.zip_with("cell", o, lambda c, d: c + d))).alias("cell")
     # a tile is host in its own cell, once for each part of its guests, and guest in every cell near it
-    sent = tiles.select("tile", "fps", F.explode(F.transform(offsets, lambda o: F.zip_with("cell", o, lambda c, d: c + d))).alias("cell"))
-    sent = sent.join(F.broadcast(sizes), "cell").select("cell", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("host"), F.col("tile").alias("guest"), F.lit(False).alias("is_host"), "fps")
-    most = sizes.agg(F.max("tiles")).first()[0] or 1
-    hosts = tiles.select("cell", F.col("tile").alias("host"), F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias("guest"), F.lit(True).alias("is_host"), "fps")
+    sent = tiles.select("tile", "fps", near).join(F.broadcast(sizes), "cell")
+    sent = sent.select("cell", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("host"), F.col("tile").alias("guest"), F.lit(False).alias("is_host"), "fps")
+    parts = sizes.select("tiles", near).join(sizes.select("cell"), "cell", "left_semi").groupBy("cell").agg(F.max("tiles").alias("parts"))
+    hosts = tiles.select("cell", "tile", "fps").join(F.broadcast(parts), "cell")
+    hosts = hosts.select("cell", F.col("tile").alias("host"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("guest"), F.lit(True).alias("is_host"), "fps")
 
     def compare(table: pa.Table) -> pa.Table:
         own = table["is_host"].to_numpy()
