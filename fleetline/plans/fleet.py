@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetline import storage
 from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.flatten import flatten_lines
+from fleetline.operators.merge import likely
 from fleetline.operators.versions import LOAD_ORDER, keyed_lines, latest_versions
 from fleetline.plans.dictionaries import region_code_lookup
 from fleetline.plans.loads import RegisterLoader, merged_register
@@ -100,25 +101,31 @@ def used_vehicle_market(spark: SparkSession, folder: str) -> DataFrame:
     return events.groupBy("month", REGION).agg(count("again").alias("reregistered"), F.avg("years").alias("avg_years"), count("new").alias("first_registered"))
 
 
-def version_history(register: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every distinct version of each vehicle: the 71 columns with ``version_no``, ``valid_from`` and ``valid_to``.
-
-    A run's last version of a vehicle opens a new row only if a value differs from the state before it. Vehicles
-    without landed lines have one version and take no part in the comparison.
-    """
+def _version_parts(register: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The version history in two parts: vehicles that may have landed lines, and those that surely have none and thus one version."""
     keyed = keyed_lines(lines).where(F.col(KEY).isNotNull()).select(KEY, *LOAD_ORDER)
     runs = latest_per_key(keyed, [KEY, "run_date"], ["window_to", "line"])
     landed = flatten_lines(runs.drop(KEY), keep=["run_date"], checked=True).select(*REGISTER_COLUMNS, "run_date")
-    ids = keyed.select(KEY).distinct()
-    first = register.select(*REGISTER_COLUMNS, F.lit(None).cast("date").alias("run_date"))
+    never = F.lit(None).cast("date")
+    first = likely(register.select(*REGISTER_COLUMNS), keyed)
     by_run = Window.partitionBy(KEY).orderBy(F.col("run_date").asc_nulls_first())
     state = F.struct(*REGISTER_COLUMNS)
-    states = first.join(ids, KEY, "left_semi").unionByName(landed).withColumn("_same", state.eqNullSafe(F.lag(state).over(by_run)))
+    met = first.where("_likely").select(*REGISTER_COLUMNS, never.alias("run_date"))
+    states = met.unionByName(landed).withColumn("_same", state.eqNullSafe(F.lag(state).over(by_run)))
     versions = states.where(~F.col("_same")).select(
         *REGISTER_COLUMNS, F.row_number().over(by_run).alias("version_no"), F.col("run_date").alias("valid_from"), F.lead("run_date").over(by_run).alias("valid_to")
     )
-    never = F.lit(None).cast("date")
-    rest = first.join(ids, KEY, "left_anti").select(*REGISTER_COLUMNS, F.lit(1).alias("version_no"), never.alias("valid_from"), never.alias("valid_to"))
+    rest = first.where("not _likely").select(*REGISTER_COLUMNS, F.lit(1).alias("version_no"), never.alias("valid_from"), never.alias("valid_to"))
+    return versions, rest
+
+
+def version_history(register: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every distinct version of each vehicle: the 71 columns with ``version_no``, ``valid_from`` and ``valid_to``.
+
+    A run's last version of a vehicle opens a new row only if a value differs from the state before it. Vehicles
+    without landed lines have one version and take no part in the comparison.
+    """
+    versions, rest = _version_parts(register, lines)
     return versions.unionByName(rest)
 
 
@@ -126,10 +133,12 @@ def write_version_history(register: DataFrame, lines: DataFrame, path: str) -> N
     """Write every version of each vehicle, all 71 columns, in one folder for each month in which versions ended (``ended``).
 
     Versions still valid have a null ``ended``. What was valid on a date lies only in that folder and in those of the month of
-    the date and later ones, so the older the history grows, the less of it a recent date needs.
+    the date and later ones, so the older the history grows, the less of it a recent date needs. Vehicles without landed
+    lines all go into one folder, so they are written as they are read.
     """
-    ended = F.trunc("valid_to", "month").alias("ended")
-    version_history(register, lines).select("*", ended).hint("rebalance", "ended").write.partitionBy("ended").parquet(path)
+    versions, rest = _version_parts(register, lines)
+    versions.select("*", F.trunc("valid_to", "month").alias("ended")).hint("rebalance", "ended").write.partitionBy("ended").parquet(path)
+    rest.select("*", F.lit(None).cast("date").alias("ended")).write.mode("append").partitionBy("ended").parquet(path)
 
 
 def as_of(history: DataFrame, on: dt.date) -> DataFrame:
