@@ -57,6 +57,17 @@ def test_history_moves_only_vehicles_with_landed_lines(spark, shuffled):
     assert [(r.version_no, r.marka) for r in history.where("id = '7'").orderBy("version_no").collect()] == [(1, "A"), (2, "B")]
 
 
+def test_a_dated_register_is_read_from_history_written_in_place(spark, tables, shuffled, monkeypatch):
+    folder, written = str(tables / "sf0.001"), []
+    parts = fleet._version_parts
+    monkeypatch.setattr(fleet, "_version_parts", lambda *given: written.extend(parts(*given)) or tuple(written))
+    assert fleet.register_as_of(spark, folder).count() >= read_table(spark, folder, "vehicle_register").count()
+    with_lines, rest = written
+    # vehicles without lines go from the scan to the writer; only the keys of lines are shuffled, for the filter
+    assert shuffled(rest) <= read_table(spark, folder, "vehicle_lines").count()
+    assert rest.count() > with_lines.count()
+
+
 def test_filter_never_hides_a_match(spark):
     keys, rest = stored(spark, (0, VEHICLES, 3)), [str(i) for i in range(VEHICLES) if i % 3]
     assert sorted(r.id for r in without_keys(stored(spark, (VEHICLES,)), keys).collect()) == sorted(rest)
