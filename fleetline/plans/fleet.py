@@ -11,7 +11,7 @@ from fleetline import storage
 from fleetline.operators.dedup import latest_per_key
 from fleetline.operators.flatten import flatten_lines
 from fleetline.operators.merge import likely
-from fleetline.operators.versions import LOAD_ORDER, keyed_lines, latest_versions
+from fleetline.operators.versions import LOAD_ORDER, keyed_lines
 from fleetline.plans.dictionaries import region_code_lookup
 from fleetline.plans.loads import RegisterLoader, merged_register
 from fleetline.schemas import KEY, REGION, REGISTER_COLUMNS, VERSION_COLUMNS
@@ -172,14 +172,15 @@ def pending_files_load(spark: SparkSession, folder: str) -> DataFrame:
     done = read_table(spark, folder, "ingest_log").where("status = 'done'").select("batch_id").distinct()
     loader = RegisterLoader(spark, storage.new_job_dir(spark, "pending_files_load"))
     loader.bootstrap(read_table(spark, folder, "vehicle_register"))
-    loader.apply(lines.join(done, "batch_id", "left_semi"))
-    live, stamps = loader.read().select(KEY, F.lit(True).alias("_live")), loader.stamps().select(KEY, F.struct(*LOAD_ORDER).alias("_known"))
-    pending = loader.pending(lines)
-    asked = latest_versions(keyed_lines(pending), carry=LOAD_ORDER).select(KEY, F.struct(*LOAD_ORDER).alias("_new"))
+    loader.apply(lines.join(F.broadcast(done), "batch_id", "left_semi"))
+    # the files of this state stay as they are when the load writes others
+    before, stamps = loader.read().select(KEY), loader.stamps().select(KEY, F.struct(*LOAD_ORDER).alias("_known"))
+    brought = f"{loader.job_dir}/changes/v{loader.register.versions.next_number():06d}"
+    loader.apply(lines)
+    asked = spark.read.parquet(brought).select(KEY, F.struct(*LOAD_ORDER).alias("_new"))
+    live = likely(before, asked).where("_likely").select(KEY, F.lit(True).alias("_live"))
     newer = F.col("_known").isNull() | (F.col("_new") > F.col("_known"))
     outcome = F.when(F.col("_live").isNull(), "inserted").when(newer, "replaced").otherwise("kept")
-    path = f"{loader.job_dir}/outcomes"
-    asked.join(live, KEY, "left").join(stamps, KEY, "left").select(KEY, outcome.alias("outcome")).write.parquet(path)
-    loader.apply(pending)
+    outcomes = asked.join(live, KEY, "left").join(stamps, KEY, "left").select(KEY, outcome.alias("outcome"))
     after = loader.read().select(KEY, "marka", "rodzaj_paliwa", "wojewodztwo_kod", "data_wyrejestrowania_pojazdu")
-    return spark.read.parquet(path).join(after, KEY)
+    return outcomes.join(likely(after, asked).where("_likely").drop("_likely"), KEY)

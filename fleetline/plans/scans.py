@@ -56,7 +56,7 @@ def load_runs(records: DataFrame, status: DataFrame, register: DataFrame, job_di
     latest = latest_per_key(valid.select(KEY, *order, "line"), [KEY], order)
     flatten_lines(latest.select("line"), keep=[], checked=True).write.parquet(f"{job_dir}/staging")
     store = RegisterStore(spark, f"{job_dir}/register")
-    store.commit(upsert(register, spark.read.parquet(f"{job_dir}/staging").select(*REGISTER_COLUMNS)))
+    store.commit(upsert(register, spark.read.parquet(f"{job_dir}/staging").select(*REGISTER_COLUMNS), stored=True))
     return store.read()
 
 

@@ -68,6 +68,16 @@ def test_a_dated_register_is_read_from_history_written_in_place(spark, tables, s
     assert rest.count() > with_lines.count()
 
 
+def test_a_first_load_moves_only_likely_matches(spark, shuffled, monkeypatch):
+    register, batch, written = stored(spark, (VEHICLES,)), stored(spark, (VEHICLES - 5, VEHICLES + 5), "B"), []
+    commit = sinks.RegisterStore.commit
+    monkeypatch.setattr(sinks.RegisterStore, "commit", lambda self, rows: written.append(rows) or commit(self, rows))
+    store = sinks.RegisterStore(spark, f"{storage.new_job_dir(spark, 'test_shuffles')}/register")
+    store.merge(batch, register)
+    assert shuffled(written[0]) < VEHICLES / 10
+    assert {(r.marka, r["count"]) for r in store.read().groupBy("marka").count().collect()} == {("A", VEHICLES - 5), ("B", 10)}
+
+
 def test_filter_never_hides_a_match(spark):
     keys, rest = stored(spark, (0, VEHICLES, 3)), [str(i) for i in range(VEHICLES) if i % 3]
     assert sorted(r.id for r in without_keys(stored(spark, (VEHICLES,)), keys).collect()) == sorted(rest)
