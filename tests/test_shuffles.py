@@ -78,6 +78,21 @@ def test_a_first_load_moves_only_likely_matches(spark, shuffled, monkeypatch):
     assert {(r.marka, r["count"]) for r in store.read().groupBy("marka").count().collect()} == {("A", VEHICLES - 5), ("B", 10)}
 
 
+def test_parts_are_written_anew_without_moving_their_vehicles(spark, shuffled, monkeypatch):
+    store, written = sinks.RegisterStore(spark, f"{storage.new_job_dir(spark, 'test_shuffles')}/register"), []
+    store.create_if_absent(stored(spark, (VEHICLES,)))
+    write = sinks.write_register
+    monkeypatch.setattr(sinks, "write_register", lambda *given: written.append(given) or write(*given))
+    for n in range(2, sinks.TIDY_EVERY + 1):
+        store.merge(stored(spark, (n, n + 1), "B"))
+    moved, _, kept = written[0]
+    assert shuffled(moved) + shuffled(kept) < VEHICLES / 10
+    # the last of these versions puts the small files of its parts together
+    assert written[-1][2] is None
+    assert {(r.marka, r["count"]) for r in store.read().groupBy("marka").count().collect()} == {("A", VEHICLES - 9), ("B", 9)}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_filter_never_hides_a_match(spark):
     keys, rest = stored(spark, (0, VEHICLES, 3)), [str(i) for i in range(VEHICLES) if i % 3]
     assert sorted(r.id for r in without_keys(stored(spark, (VEHICLES,)), keys).collect()) == sorted(rest)
