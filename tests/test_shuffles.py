@@ -93,6 +93,14 @@ def test_parts_are_written_anew_without_moving_their_vehicles(spark, shuffled, m
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_repairs_move_only_likely_matches(spark, shuffled):
+    path = f"{storage.new_job_dir(spark, 'test_shuffles')}/repairs"
+    spark.sql("select '7' id, 'masa_wlasna' column_name, 900D number, null::boolean flag, null::date day, null::string code").write.parquet(path)
+    fixed = drift.repaired(stored(spark, (VEHICLES,)), spark.read.parquet(path))
+    assert shuffled(fixed) < VEHICLES / 10
+    assert [(r.id, r.marka, r.masa_wlasna) for r in fixed.collect()] == [("7", "A", 900)]
+
+
 def test_filter_never_hides_a_match(spark):
     keys, rest = stored(spark, (0, VEHICLES, 3)), [str(i) for i in range(VEHICLES) if i % 3]
     assert sorted(r.id for r in without_keys(stored(spark, (VEHICLES,)), keys).collect()) == sorted(rest)
