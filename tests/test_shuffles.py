@@ -101,6 +101,11 @@ def test_repairs_move_only_likely_matches(spark, shuffled):
     assert [(r.id, r.marka, r.masa_wlasna) for r in fixed.collect()] == [("7", "A", 900)]
 
 
+def test_corrections_are_found_with_one_sort_of_the_lines(spark, tables, shuffled):
+    plan = loads.correction_audit(spark, str(tables / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
 def test_filter_never_hides_a_match(spark):
     keys, rest = stored(spark, (0, VEHICLES, 3)), [str(i) for i in range(VEHICLES) if i % 3]
     assert sorted(r.id for r in without_keys(stored(spark, (VEHICLES,)), keys).collect()) == sorted(rest)
