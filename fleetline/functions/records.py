schema_drift: parse each raw line once

Symptom: schema_drift spent 93 JVM CPU seconds on 135,000 landed lines (3310 a GB).
Evidence: The plan held the marked and parsed line three times inside explode(), where Spark doesn't share common expressions; array_distinct also compared about 80 structs a line pair by pair.
Fix: The parsed record is a column of its own that all three readers use, and only lines that repeat a field name are checked for repeated rows. register_value_repair reads its fields the same way.
Effect: at 1 GB of input CPU 1342 -> 662 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 116 -> 55 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7087 -> 2726 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 270 -> 99 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1336 -> 726 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 132 -> 66 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -92,19 +92,29 @@ def written_text(line: Column, paths: Sequence[str]) -> Column:
     return F.when(odd, F.from_json(F.regexp_replace(line, _VALUE, '$1"=$2$3"'), schema, JSON_OPTIONS))
 
 
-def field_values(line: Column) -> Column:
-    """Every field of a raw record, of its attributes and of its links: an array of ``parent``, ``field`` and ``value``.
+def _text_fields(text: Column) -> Column:
+    return F.from_json(text, "map<string,string>", JSON_OPTIONS)
+
+
+def marked_record(line: Column) -> Column:
+    """The top-level fields of a raw record by name, for ``field_values``.
 
     A string's value stands between ``=`` and ``#``, a number or boolean as written after ``=#``; nested values are plain JSON text.
     """
-    fields = lambda text: F.from_json(text, "map<string,string>", JSON_OPTIONS)
+    return _text_fields(F.regexp_replace(line, _VALUE, '$1"=$2#$3"'))
+
+
+def field_values(record: Column) -> Column:
+    """Every field of a raw record, of its attributes and of its links: an array of ``parent``, ``field`` and ``value``.
+
+    ``record`` is a column selected with ``marked_record``. It is used once an object, so as an expression it would be parsed each time.
+    """
 
     def entries(parent: str | None, of: Column) -> Column:
         named = F.transform(F.map_entries(of), lambda e: F.struct(F.lit(parent).cast("string").alias("parent"), e["key"].alias("field"), e["value"].alias("value")))
         return F.coalesce(named, F.array().cast("array<struct<parent:string,field:string,value:string>>"))
 
-    record = fields(F.regexp_replace(line, _VALUE, '$1"=$2#$3"'))
-    return F.concat(entries(None, record), *[entries(parent, fields(record[parent])) for parent in ("attributes", "links")])
+    return F.concat(entries(None, record), *[entries(parent, _text_fields(record[parent])) for parent in ("attributes", "links")])
 
 
 def text_sql(record: str, written: str, path: str) -> str:
