@@ -173,14 +173,20 @@ def pending_files_load(spark: SparkSession, folder: str) -> DataFrame:
     loader = RegisterLoader(spark, storage.new_job_dir(spark, "pending_files_load"))
     loader.bootstrap(read_table(spark, folder, "vehicle_register"))
     loader.apply(lines.join(F.broadcast(done), "batch_id", "left_semi"))
+    shown = ["marka", "rodzaj_paliwa", REGION, "data_wyrejestrowania_pojazdu"]
     # the files of this state stay as they are when the load writes others
-    before, stamps = loader.read().select(KEY), loader.stamps().select(KEY, F.struct(*LOAD_ORDER).alias("_known"))
+    before, known = loader.read().select(KEY), loader.stamps(shown).select(KEY, F.struct(*LOAD_ORDER).alias("_known"), F.struct(*shown).alias("_kept"))
     brought = f"{loader.job_dir}/changes/v{loader.register.versions.next_number():06d}"
     loader.apply(lines)
-    asked = spark.read.parquet(brought).select(KEY, F.struct(*LOAD_ORDER).alias("_new"))
+    changes = spark.read.parquet(brought)
+    asked = changes.select(KEY, F.struct(*LOAD_ORDER).alias("_new"), F.struct(*shown).alias("_brought"))
     live = likely(before, asked).where("_likely").select(KEY, F.lit(True).alias("_live"))
     newer = F.col("_known").isNull() | (F.col("_new") > F.col("_known"))
     outcome = F.when(F.col("_live").isNull(), "inserted").when(newer, "replaced").otherwise("kept")
-    outcomes = asked.join(live, KEY, "left").join(stamps, KEY, "left").select(KEY, outcome.alias("outcome"))
-    after = loader.read().select(KEY, "marka", "rodzaj_paliwa", "wojewodztwo_kod", "data_wyrejestrowania_pojazdu")
-    return outcomes.join(likely(after, asked).where("_likely").drop("_likely"), KEY)
+    # the register holds one of two versions now, so it need not be read again; a load compares with runs from its own first one on
+    first = changes.agg(F.min("run_date")).first()[0]
+    stayed = (F.col("_known.run_date") >= F.lit(first)) & (F.col("_new") < F.col("_known"))
+    after = F.when(stayed, F.col("_kept")).otherwise(F.col("_brought"))
+    outcomes = asked.join(live, KEY, "left").join(known, KEY, "left").select(KEY, outcome.alias("outcome"), after.alias("_after")).select(KEY, "outcome", "_after.*")
+    # as a folder name, an empty region code is stored as null
+    return outcomes.withColumn(REGION, F.nullif(REGION, F.lit("")))

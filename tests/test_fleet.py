@@ -14,7 +14,7 @@ from fleetline.operators.pages import classify_pages, walk_chains
 from fleetline.operators.validation import validate_lines
 from fleetline.plans import fleet, landed, loads
 from fleetline.plans.loads import RegisterLoader
-from fleetline.schemas import REGISTER_COLUMNS, VERSION_COLUMNS
+from fleetline.schemas import REGISTER_COLUMNS, VERSION_COLUMNS, register_schema
 from fleetline.sinks.bronze import land_slices
 from fleetline.sources.tables import read_table
 from rowcompare import same
@@ -154,6 +154,27 @@ def test_pending_files_do_not_bring_old_versions_back(spark, folder):
     assert all(r.id not in known for r in got.where("outcome = 'inserted'").collect())
 
 
+def test_outcomes_are_told_without_reading_the_new_register(spark):
+    # made-up vehicles and lines: file 1 is loaded, file 2 pending
+    folder = storage.new_job_dir(spark, "test_pending")
+    line = lambda id, marka, region="02": json.dumps({"id": id, "attributes": {"marka": marka, "wojewodztwo-kod": region}})
+    day = lambda n: n and dt.date(2026, 9, n)
+    sent = [(1, 5, line("2", "B")), (1, 5, line("3", "B")), (1, None, line("4", "Z")), (1, 2, line("6", "B"))]
+    sent += [(2, 3, line("1", "C", "")), (2, 3, line("2", "C")), (2, 6, line("3", None)), (2, None, line("4", "C")), (2, 3, line("5", "C")), (2, None, line("6", "C")), (2, 3, line(None, "C"))]
+    rows = [(i, batch, "f", i, day(run), day(run), text) for i, (batch, run, text) in enumerate(sent)]
+    spark.createDataFrame(rows, "line_id long, batch_id long, source_file string, line_no long, run_date date, window_to date, line string").write.parquet(f"{folder}/vehicle_lines.parquet")
+    spark.createDataFrame([(1, "done"), (2, "failed")], "batch_id long, status string").write.parquet(f"{folder}/ingest_log.parquet")
+    # vehicle 1 is stored twice
+    register = spark.createDataFrame([(x, "A") for x in "1123"], "id string, marka string")
+    spark.createDataFrame([], register_schema()).unionByName(register, allowMissingColumns=True).write.parquet(f"{folder}/vehicle_register.parquet")
+    got = fleet.pending_files_load(spark, folder)
+    assert sorted((r.id, r.outcome, r.marka, r.wojewodztwo_kod) for r in got.collect()) == [
+        ("1", "replaced", "C", None), ("1", "replaced", "C", None), ("2", "kept", "B", "02"), ("3", "replaced", None, "02"),
+        ("4", "kept", "C", "02"), ("5", "inserted", "C", "02"), ("6", "kept", "C", "02"),
+    ]
+    assert not [path for path in got.inputFiles() if "/register/v000002/" in path]
+
+
 def test_a_date_reads_only_the_history_that_can_hold_it(spark, tables):
     folder = str(tables / "sf0.001")
     path = f"{storage.new_job_dir(spark, 'test_as_of')}/history"
